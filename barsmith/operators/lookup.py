@@ -1,0 +1,21 @@
+"""Joins against small dimension tables, broadcast only behind a measured size."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Dimension tables (symbol map, bar settings, chunk summaries) above this many rows are joined
+# with a shuffle instead of being broadcast.
+BROADCAST_ROW_LIMIT = 200_000
+
+
+def small_side(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """Mark ``df`` for broadcast when it provably has at most ``limit`` rows.
+
+    The check reads at most ``limit + 1`` rows, so it stays cheap whatever the table size;
+    beyond the limit the join is left to the optimizer (a shuffle join, or a runtime broadcast
+    chosen by adaptive execution from measured sizes).
+    """
+    n = df.limit(limit + 1).count()
+    return F.broadcast(df) if n <= limit else df
