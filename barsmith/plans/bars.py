@@ -4,14 +4,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from barsmith.operators import imbalance
+from barsmith.operators import imbalance, timebars, volume
+from barsmith.operators.bar_ids import with_bar_ids
+from barsmith.plans import bar_jobs
 from barsmith.operators.trades import attach_thresholds as _attach
 from barsmith.operators.trades import (
     normalize_product as _normalize,
     split_trades,
     validate_trades as _validate,
 )
-from barsmith.session import ensure_utc
+from barsmith.session import ensure_utc, run_dir
 from barsmith.sources.tables import read_table
 
 
@@ -82,3 +84,39 @@ def bar_price_volatility(spark: SparkSession, folder: str) -> DataFrame:
 
 def bar_inter_gap(spark: SparkSession, folder: str) -> DataFrame:
     return _imbalance_bars(spark, folder).select("product_id", "bar_seq", "inter_bar_gap_seconds")
+
+
+def imbalance_bar_job(spark: SparkSession, folder: str) -> DataFrame:
+    trades, symbols, settings = _inputs(spark, folder)
+    out = run_dir(spark, "imbalance_bar_job")
+    return bar_jobs.imbalance_bar_job(
+        spark, trades, symbols, settings, f"{out}/bars", f"{out}/quarantine"
+    )
+
+
+def volume_bars(spark: SparkSession, folder: str) -> DataFrame:
+    return volume.volume_bars(valid_with_thresholds(spark, folder, "volume"))
+
+
+def bar_ids(spark: SparkSession, folder: str) -> DataFrame:
+    bars = volume.volume_bars(valid_with_thresholds(spark, folder, "volume"))
+    return with_bar_ids(bars, "volume").select("product_id", "bar_seq", "unique_id")
+
+
+def volume_bar_job(spark: SparkSession, folder: str) -> DataFrame:
+    trades, symbols, settings = _inputs(spark, folder)
+    out = run_dir(spark, "volume_bar_job")
+    return bar_jobs.volume_bar_job(
+        spark, trades, symbols, settings, f"{out}/bars", f"{out}/quarantine"
+    )
+
+
+def time_bars(spark: SparkSession, folder: str) -> DataFrame:
+    return timebars.time_bars(valid_with_thresholds(spark, folder, "time")).select(
+        *timebars.TIME_BAR_COLUMNS
+    )
+
+
+def bars_by_type(spark: SparkSession, folder: str) -> DataFrame:
+    trades, symbols, settings = _inputs(spark, folder)
+    return bar_jobs.bars_by_type(trades, symbols, settings)
