@@ -55,3 +55,15 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Make ``DataFrame.checkpoint()`` usable: register the shared folder if Spark has none yet."""
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(shared_dir(spark) + "/rdd-checkpoints")
+
+
+def ship_by_value(module_name: str) -> None:
+    """Pickle a module's functions by value when they run in Python workers.
+
+    Executors then need only PySpark, NumPy and pandas, not this package on their path.
+    """
+    import sys
+
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(sys.modules[module_name])
