@@ -71,13 +71,13 @@ def rsi_values(close: np.ndarray, start_index: int, n: int = 14) -> np.ndarray:
     return out
 
 
-def halo_rows(ema_window: int = 10, rsi_period: int = 14, lookback: int = 15) -> int:
+def halo_rows(ema_windows: list[int], rsi_periods: list[int], lookback: int = 15) -> int:
     """Rows of history a chunk needs so that recursive values match a full-series pass to
-    double precision (the seed's weight falls below 1e-18) and every frame is complete."""
-    ema_decay = 1.0 - 2.0 / (ema_window + 1)
-    rsi_decay = (rsi_period - 1) / rsi_period
+    double precision (the starting guess's weight falls below 1e-18) and every sliding frame
+    is complete."""
     need = [lookback]
-    for decay in (ema_decay, rsi_decay):
+    decays = [1.0 - 2.0 / (w + 1) for w in ema_windows] + [(n - 1) / n for n in rsi_periods]
+    for decay in decays:
         if 0 < decay < 1:
             need.append(math.ceil(math.log(1e-18) / math.log(decay)))
     return max(need)

@@ -15,13 +15,13 @@ order. Running one window per series would put a whole product in one task. Inst
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from barsmith.functions import indicators as ind
 from barsmith.functions import recursive as rec
-from barsmith.operators.scan import CHUNK, before_chunk, chunk_window, running, with_chunk
+from barsmith.operators.series import blocked, number_series
 from barsmith.sources.tables import STORED_BAR_COLUMNS
 
 # The default feature spec, in order; a feature listed with several parameter sets is added
@@ -98,35 +98,15 @@ def _lookback(spec: list[tuple[str, dict]]) -> int:
 
 
 def number_rows(bars: DataFrame, keys: list[str]) -> DataFrame:
-    """Add ``_g`` (0-based row number in the series) and ``vwap`` using a chunked scan."""
-    t = with_chunk(bars, "end_time", BAR_CHUNK_SECONDS)
-    wc = chunk_window(keys, ["end_time", "bar_seq"])
-    cv = F.col("close") * F.col("volume")
-    t = t.withColumns(
-        {
-            "_r": F.row_number().over(wc),
-            "_cv_run": running(F.sum(cv), wc),
-            "_v_run": running(F.sum("volume"), wc),
-        }
+    """Add ``_g`` (0-based row number in the series) and the running ``vwap``."""
+    t = number_series(
+        bars,
+        keys,
+        ["end_time", "bar_seq"],
+        {"_cv": F.col("close") * F.col("volume"), "_sv": F.col("volume")},
+        BAR_CHUNK_SECONDS,
     )
-    sums = t.groupBy(*keys, CHUNK).agg(
-        F.count("*").alias("_n"), F.sum(cv).alias("_cv"), F.sum("volume").alias("_sv")
-    )
-    wp = before_chunk(keys)
-    sums = sums.select(
-        *keys,
-        CHUNK,
-        F.coalesce(F.sum("_n").over(wp), F.lit(0)).cast("long").alias("_g0"),
-        F.coalesce(F.sum("_cv").over(wp), F.lit(0.0)).alias("_cv0"),
-        F.coalesce(F.sum("_sv").over(wp), F.lit(0.0)).alias("_v0"),
-    )
-    t = t.join(sums, [*keys, CHUNK], "inner")
-    return t.withColumns(
-        {
-            "_g": F.col("_g0") + F.col("_r") - 1,
-            "vwap": F.try_divide(F.col("_cv0") + F.col("_cv_run"), F.col("_v0") + F.col("_v_run")),
-        }
-    ).drop("_r", "_cv_run", "_v_run", "_g0", "_cv0", "_v0", CHUNK)
+    return t.withColumn("vwap", F.try_divide(F.col("_cv"), F.col("_sv"))).drop("_cv", "_sv")
 
 
 def add_features(
@@ -141,24 +121,13 @@ def add_features(
     names = feature_names(spec)
     ema_windows = [int(p.get("window", 10)) for n, p in spec if n == "ema"]
     rsi_periods = [int(p.get("period", 14)) for n, p in spec if n == "rsi"]
-    halo = rec.halo_rows(
-        max(ema_windows or [2]), max(rsi_periods or [2]), _lookback(spec)
-    )
+    halo = rec.halo_rows(ema_windows, rsi_periods, _lookback(spec))
+    # A block must start past the warm-up of every recursive indicator.
     if block_rows <= halo + _lookback(spec):
         raise ValueError(f"block_rows must exceed {halo + _lookback(spec)}")
 
     base_cols = bars.columns
-    t = number_rows(bars, keys)
-    t = t.withColumn("_block", F.floor(F.col("_g") / F.lit(block_rows)).cast("long"))
-    last_target = F.floor((F.col("_g") + F.lit(halo)) / F.lit(block_rows)).cast("long")
-    copies = (
-        t.filter(last_target > F.col("_block"))
-        .withColumn("_block", F.explode(F.sequence(F.col("_block") + 1, last_target)))
-        .withColumn("_halo", F.lit(True))
-    )
-    u = t.withColumn("_halo", F.lit(False)).unionByName(copies)
-
-    w = Window.partitionBy(*keys, "_block").orderBy("_g")
+    u, w = blocked(number_rows(bars, keys), keys, halo, block_rows)
     i = F.col("_g")
     cols: dict = {}
     for name, p in spec:
@@ -199,6 +168,12 @@ def add_features(
     if second:
         u = u.withColumns(second)
 
+    if not ema_windows and not rsi_periods:
+        result = u.filter(~F.col("_halo"))
+        if "vwap" not in names:
+            result = result.drop("vwap")
+        return result.select(*base_cols, *[c for c in names if c not in base_cols])
+
     out_fields = list(u.schema.fields)
     for n in ema_windows:
         out_fields.append(T.StructField(f"ema_{n}", T.DoubleType(), True))
