@@ -15,7 +15,7 @@ order. Running one window per series would put a whole product in one task. Inst
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -114,8 +114,14 @@ def add_features(
     keys: list[str] | None = None,
     spec: list[tuple[str, dict]] | None = None,
     block_rows: int = DEFAULT_BLOCK_ROWS,
+    short_series: bool = False,
 ) -> DataFrame:
-    """``bars`` with the spec's feature columns appended, one output row per input row."""
+    """``bars`` with the spec's feature columns appended, one output row per input row.
+
+    ``short_series`` declares that every series is small and bounded (such as a product's
+    latest bars in the online table); the rows are then numbered with one window per series
+    instead of the chunked scan and halo blocks.
+    """
     keys = keys or ["product_id"]
     spec = spec if spec is not None else DEFAULT_FEATURE_SPEC
     names = feature_names(spec)
@@ -127,7 +133,21 @@ def add_features(
         raise ValueError(f"block_rows must exceed {halo + _lookback(spec)}")
 
     base_cols = bars.columns
-    u, w = blocked(number_rows(bars, keys), keys, halo, block_rows)
+    if short_series:
+        ws = Window.partitionBy(*keys).orderBy("end_time", "bar_seq")
+        upto = ws.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        cv = F.sum(F.col("close") * F.col("volume")).over(upto)
+        u = bars.withColumns(
+            {
+                "_g": F.row_number().over(ws) - 1,
+                "vwap": F.try_divide(cv, F.sum("volume").over(upto)),
+                "_block": F.lit(0).cast("long"),
+                "_halo": F.lit(False),
+            }
+        )
+        w = Window.partitionBy(*keys, "_block").orderBy("_g")
+    else:
+        u, w = blocked(number_rows(bars, keys), keys, halo, block_rows)
     i = F.col("_g")
     cols: dict = {}
     for name, p in spec:

@@ -13,12 +13,12 @@ from barsmith.operators.trades import (
     split_trades,
     validate_trades as _validate,
 )
-from barsmith.session import ensure_utc, run_dir
+from barsmith.session import prepare_session, run_dir
 from barsmith.sources.tables import read_table
 
 
 def _inputs(spark: SparkSession, folder: str):
-    ensure_utc(spark)
+    prepare_session(spark)
     trades = read_table(spark, folder, "trade_events")
     symbols = read_table(spark, folder, "symbol_map")
     settings = read_table(spark, folder, "bar_settings")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from barsmith.operators import feature_tables as ft
 from barsmith.operators.features import FEATURE_MATRIX_COLUMNS, add_features, feature_matrix as _matrix
-from barsmith.session import ensure_utc, run_dir
+from barsmith.session import prepare_session, run_dir
 from barsmith.sources.tables import read_table
 
 TRAINING_PRODUCTS = ["BTC-USD", "ETH-USD"]
@@ -19,7 +19,7 @@ RANGE_TO = "2024-02-08 00:00:00"
 
 
 def bar_messages(spark: SparkSession, folder: str) -> DataFrame:
-    ensure_utc(spark)
+    prepare_session(spark)
     return read_table(spark, folder, "bar_feed")
 
 
@@ -158,7 +158,7 @@ def feature_matrix(spark: SparkSession, folder: str) -> DataFrame:
 
 def serving_features_from(online_rows: DataFrame) -> DataFrame:
     """Features of each product's newest listed bar, computed from its listed bars alone."""
-    feats = add_features(online_rows.drop("position"), ["product_id"])
+    feats = add_features(online_rows.drop("position"), ["product_id"], short_series=True)
     newest = feats.groupBy("product_id").agg(
         F.max_by(F.struct(*FEATURE_MATRIX_COLUMNS), F.struct("end_time", "bar_seq")).alias("_row")
     )

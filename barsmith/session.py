@@ -9,10 +9,18 @@ import uuid
 from pyspark.sql import SparkSession
 
 
-def ensure_utc(spark: SparkSession) -> None:
-    """Every time value in the library is UTC; calendar parts depend on the session zone."""
+def prepare_session(spark: SparkSession) -> None:
+    """Session settings every query relies on.
+
+    * Time zone UTC: every time value is UTC and calendar parts depend on the session zone.
+    * No constraint propagation: indicator plans carry dozens of derived columns over several
+      joins and windows, and inferring constraints over them grows exponentially in the
+      optimizer. Filters are written where they belong, so nothing depends on inferred ones.
+    """
     if spark.conf.get("spark.sql.session.timeZone", None) != "UTC":
         spark.conf.set("spark.sql.session.timeZone", "UTC")
+    if spark.conf.get("spark.sql.constraintPropagation.enabled", "true") != "false":
+        spark.conf.set("spark.sql.constraintPropagation.enabled", "false")
 
 
 def _configured_checkpoint_dir(spark: SparkSession) -> str | None:
