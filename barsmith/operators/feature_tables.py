@@ -79,14 +79,17 @@ def upsert_into_table(spark: SparkSession, bar_messages: DataFrame, table: str)
     """
     batch = newest_per_key(bar_messages).withColumn("date", _date())
     existing = _read_stored(spark, table)
-    if existing is not None:
-        touched = batch.select("product_id", "date").distinct()
-        current = existing.join(touched, ["product_id", "date"], "left_semi")
-        merged = newest_per_key_stored(current.unionByName(batch))
-    else:
-        merged = batch
+    if existing is None:
+        # A new table: nothing to merge with, so the batch is written directly.
+        batch.repartition("product_id", "date").write.mode("errorifexists").partitionBy(
+            "product_id", "date"
+        ).parquet(table)
+        return
+    touched = batch.select("product_id", "date").distinct()
+    current = existing.join(touched, ["product_id", "date"], "left_semi")
+    merged = newest_per_key_stored(current.unionByName(batch))
     staging = f"{table.rstrip('/')}_staging/{uuid.uuid4().hex}"
-    merged.repartition("product_id", "date").write.mode("overwrite").partitionBy(
+    merged.repartition("product_id", "date").write.mode("errorifexists").partitionBy(
         "product_id", "date"
     ).parquet(staging)
     staged = spark.read.schema(STORED_SCHEMA).parquet(staging)
