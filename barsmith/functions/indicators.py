@@ -21,22 +21,21 @@ from __future__ import annotations
 from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
 
-CLOSE = F.col("close")
 
 
 def pct_change(w: WindowSpec, i: Column, n: int = 1) -> Column:
-    prev = F.lag(CLOSE, n).over(w)
-    return F.when(i < n, F.lit(0.0)).otherwise((F.try_divide(CLOSE, prev) - F.lit(1.0)) * F.lit(100.0))
+    prev = F.lag(F.col("close"), n).over(w)
+    return F.when(i < n, F.lit(0.0)).otherwise((F.try_divide(F.col("close"), prev) - F.lit(1.0)) * F.lit(100.0))
 
 
 def log_return(w: WindowSpec, i: Column, n: int = 1) -> Column:
-    base = F.first(CLOSE).over(w.rowsBetween(-n, 0))
-    ok = (CLOSE > 0) & (base > 0)
-    return F.when(ok, F.log(CLOSE / base))
+    base = F.first(F.col("close")).over(w.rowsBetween(-n, 0))
+    ok = (F.col("close") > 0) & (base > 0)
+    return F.when(ok, F.log(F.col("close") / base))
 
 
 def momentum(w: WindowSpec, i: Column, n: int = 14) -> Column:
-    return CLOSE - F.first(CLOSE).over(w.rowsBetween(-n, 0))
+    return F.col("close") - F.first(F.col("close")).over(w.rowsBetween(-n, 0))
 
 
 def volatility(w: WindowSpec, i: Column, pct: Column, n: int = 14) -> Column:
@@ -45,7 +44,7 @@ def volatility(w: WindowSpec, i: Column, pct: Column, n: int = 14) -> Column:
 
 
 def moving_average(w: WindowSpec, i: Column, n: int = 3) -> Column:
-    return F.avg(CLOSE).over(w.rowsBetween(1 - n, 0))
+    return F.avg(F.col("close")).over(w.rowsBetween(1 - n, 0))
 
 
 def cumulative_price_change() -> Column:
