@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from barsmith.operators.scan import CHUNK, before_chunk, chunk_window, with_chunk
+from barsmith.session import materialize
 
 SERIES_CHUNK_SECONDS = 86_400
 DEFAULT_BLOCK_ROWS = 32_768
@@ -32,6 +33,8 @@ def number_series(
     """
     running_sums = running_sums or {}
     t = with_chunk(df, order[0], chunk_seconds)
+    # The rows feed both the chunk summary and the local numbering: shuffle and write them once.
+    t = materialize(t.repartition(*keys, CHUNK))
     wc = chunk_window(keys, order)
     inclusive = wc.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     t = t.withColumns(

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from barsmith.functions.numeric import EXACT, EXACT_SUM, exact
+from barsmith.session import materialize
 from barsmith.operators.scan import (
     CHUNK,
     DEFAULT_CHUNK_SECONDS,
@@ -38,6 +39,8 @@ def volume_bar_members(trades: DataFrame, chunk_seconds: int = DEFAULT_CHUNK_SEC
     t = with_chunk(t, "trade_ts", chunk_seconds)
     t = t.repartition("product_id", CHUNK).dropDuplicates(["product_id", CHUNK, "seq"])
     t = t.withColumns({"_v": exact("volume"), "_size": F.col("threshold").cast(EXACT)})
+    # The deduplicated trades feed both the chunk summary and the local scan: write them once.
+    t = materialize(t.select("seq", "product_id", "price", "trade_ts", "threshold", "_v", "_size", CHUNK))
     wc = chunk_window(["product_id"], ORDER)
     t = t.withColumn("_cum", running(F.sum("_v"), wc).cast(EXACT_SUM))
     sums = t.groupBy("product_id", CHUNK).agg(F.sum("_v").cast(EXACT_SUM).alias("_net"))

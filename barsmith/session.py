@@ -75,3 +75,24 @@ def ship_by_value(module_name: str) -> None:
     from pyspark import cloudpickle
 
     cloudpickle.register_pickle_by_value(sys.modules[module_name])
+
+
+def materialize(df):
+    """Write ``df`` once to the shared checkpoint folder and read it back with its partitioning.
+
+    Used where a large intermediate result feeds several branches of one plan (a prefix scan
+    reads its input for the chunk summary and again to apply the carries): without it each
+    branch would rescan and reshuffle the input. The checkpoint also cuts the lineage, so a lost
+    executor does not force the upstream stages to rerun.
+    """
+    spark = df.sparkSession
+    ensure_checkpoint_dir(spark)
+    # Adaptive execution reports the partitioning of a finished plan as unknown; planning this
+    # one step without it keeps the hash partitioning on the checkpoint, so later joins,
+    # windows and aggregations on the same keys need no exchange.
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled", "true")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        return df.checkpoint(eager=True)
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
