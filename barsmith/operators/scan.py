@@ -22,9 +22,11 @@ CHUNK = "_chunk"
 
 
 def with_chunk(df: DataFrame, ts: str = "trade_ts", chunk_seconds: int = DEFAULT_CHUNK_SECONDS) -> DataFrame:
-    """Add the time chunk number: whole ``chunk_seconds`` periods since the epoch (floor)."""
-    width = int(chunk_seconds * 1_000_000)
-    m = F.unix_micros(F.col(ts))
+    """Add the chunk number of column ``ts``: whole ``chunk_seconds`` periods since the epoch
+    for a timestamp, or whole multiples of ``chunk_seconds`` for an integer column (floor)."""
+    is_time = dict(df.dtypes)[ts] in ("timestamp", "timestamp_ntz")
+    width = int(chunk_seconds * 1_000_000) if is_time else int(chunk_seconds)
+    m = F.unix_micros(F.col(ts)) if is_time else F.col(ts).cast("long")
     return df.withColumn(CHUNK, ((m - F.pmod(m, F.lit(width))) / F.lit(width)).cast("long"))
 
 

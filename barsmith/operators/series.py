@@ -28,8 +28,10 @@ def number_series(
 ) -> DataFrame:
     """Add ``_g``, the 0-based row number within each series, ordered by ``order``.
 
-    ``order[0]`` must be a timestamp; it defines the chunks. Each ``running_sums`` entry adds an
-    inclusive running sum of that expression over the series, under the given name.
+    ``order[0]`` (a timestamp, or an integer such as a page number) defines the chunks: periods
+    of ``chunk_seconds`` or runs of ``chunk_seconds`` consecutive integers. Each
+    ``running_sums`` entry adds an inclusive running sum of that expression over the series,
+    under the given name.
     """
     running_sums = running_sums or {}
     t = with_chunk(df, order[0], chunk_seconds)
