@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from barsmith.operators.features import FEATURE_MATRIX_COLUMNS, feature_matrix
 from barsmith.operators.labels import forward_target
 from barsmith.operators.series import blocked, number_series
+from barsmith.session import ensure_checkpoint_dir
 
 KEY_COLUMNS = ["product_id", "bar_seq", "start_time", "end_time"]
 NUMERIC_INPUTS = [c for c in FEATURE_MATRIX_COLUMNS if c not in KEY_COLUMNS]
@@ -36,6 +37,7 @@ BOOSTING = {
     "minInstancesPerNode": 8,
     "minInfoGain": 0.1,
     "lossType": "squared",
+    "checkpointInterval": 10,
 }
 
 
@@ -137,6 +139,8 @@ def fit_boosted_trees(
     """Boosted regression trees on the 'train' rows with the challenger's settings."""
     inputs = inputs or NUMERIC_INPUTS
     train = matrix.filter(F.col("split") == "train")
+    # Boosting checkpoints its running predictions every few rounds; that needs the folder.
+    ensure_checkpoint_dir(train.sparkSession)
     stages, _ = _input_stages(train, inputs)
     gbt = GBTRegressor(
         featuresCol="_features", labelCol="target", predictionCol=f"forecast_{h}", seed=seed,

@@ -13,7 +13,7 @@ from barsmith.operators import feature_tables as ft
 from barsmith.operators import labels
 from barsmith.operators.features import FEATURE_MATRIX_COLUMNS
 from barsmith.plans import models, tables
-from barsmith.session import run_dir
+from barsmith.session import materialize, run_dir
 
 TEST_DAYS = 10
 HORIZON = 1
@@ -65,11 +65,11 @@ def _linear(matrix: DataFrame) -> DataFrame:
 
 
 def linear_regression(spark: SparkSession, folder: str) -> DataFrame:
-    return _linear(_matrix(spark, folder).cache())
+    return _linear(materialize(_matrix(spark, folder)))
 
 
 def boosted_trees(spark: SparkSession, folder: str) -> DataFrame:
-    matrix = _matrix(spark, folder).cache()
+    matrix = materialize(_matrix(spark, folder))
     model = models.fit_boosted_trees(matrix, HORIZON)
     return models.score(model, matrix.filter(F.col("split") == "test"), HORIZON)
 
@@ -85,7 +85,7 @@ def _metrics(labelled: DataFrame, matrix: DataFrame) -> DataFrame:
 
 
 def evaluate_models(spark: SparkSession, folder: str) -> DataFrame:
-    return _metrics(_labelled(spark, folder).cache(), _matrix(spark, folder).cache())
+    return _metrics(materialize(_labelled(spark, folder)), materialize(_matrix(spark, folder)))
 
 
 def select_best_model(spark: SparkSession, folder: str) -> DataFrame:
@@ -109,8 +109,8 @@ def train_forecast_models_job(
     model's family, whether it is its family's best and whether it is promoted."""
     bars = ft.read_training_bars(offline, tables.TRAINING_PRODUCTS, tables.TRAINING_AS_OF, tables.TRAINING_DAYS)
     split = labels.temporal_split(bars, TEST_DAYS)
-    labelled = labels.forward_target(split, HORIZON).cache()
-    matrix = models.training_matrix(split, HORIZON).cache()
+    labelled = materialize(labels.forward_target(split, HORIZON))
+    matrix = materialize(models.training_matrix(split, HORIZON))
     test = matrix.filter(F.col("split") == "test")
     linear = models.fit_linear_regression(matrix, HORIZON)
     boosted = models.fit_boosted_trees(matrix, HORIZON, maxIter=boosting_rounds)
@@ -171,7 +171,7 @@ def predict_latest_job(
 def predict_latest(spark: SparkSession, folder: str) -> DataFrame:
     out = run_dir(spark, "predict_latest")
     offline = tables.offline_bars(spark, folder)
-    matrix = _matrix(spark, folder).cache()
+    matrix = materialize(_matrix(spark, folder))
     linear = models.fit_linear_regression(matrix, HORIZON)
     models.save_model(spark, linear, f"{out}/linear", {"horizon": HORIZON, "inputs": models.NUMERIC_INPUTS})
     predict_latest_job(spark, offline, f"{out}/linear", f"{out}/forecasts")
@@ -181,7 +181,7 @@ def predict_latest(spark: SparkSession, folder: str) -> DataFrame:
 def walk_forward_backtest(spark: SparkSession, folder: str, folds: int = 3) -> DataFrame:
     """Repeat split, label, fit and score with the test window moved back ``TEST_DAYS`` each
     fold; MAE and MAPE per fold and model, with each fold's cutoff."""
-    bars = tables.training_bars(spark, folder).cache()
+    bars = materialize(tables.training_bars(spark, folder))
     out = None
     for k in range(folds):
         end = bars.agg(F.max("end_time").alias("m")).first()["m"]
@@ -189,8 +189,8 @@ def walk_forward_backtest(spark: SparkSession, folder: str, folds: int = 3) -> D
         limit = F.lit(end) - F.make_dt_interval(F.lit(TEST_DAYS * k))
         fold_bars = bars.filter(F.col("end_time") <= limit)
         split = labels.temporal_split(fold_bars, TEST_DAYS)
-        labelled = labels.forward_target(split, HORIZON).cache()
-        matrix = models.training_matrix(split, HORIZON).cache()
+        labelled = materialize(labels.forward_target(split, HORIZON))
+        matrix = materialize(models.training_matrix(split, HORIZON))
         m = _metrics(labelled, matrix)
         cutoff = split.filter(F.col("split") == "test").agg(F.min("end_time").alias("test_start"))
         m = m.crossJoin(F.broadcast(cutoff)).withColumn("fold", F.lit(k))
