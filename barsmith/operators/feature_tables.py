@@ -16,6 +16,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from barsmith.session import write_parallelism
 from barsmith.sources.tables import BAR_MEASURES, STORED_BAR_COLUMNS
 
 SEQ_COLUMN = "_seq"
@@ -81,7 +82,7 @@ def upsert_into_table(spark: SparkSession, bar_messages: DataFrame, table: str)
     existing = _read_stored(spark, table)
     if existing is None:
         # A new table: nothing to merge with, so the batch is written directly.
-        batch.repartition("product_id", "date").write.mode("errorifexists").partitionBy(
+        batch.repartition(write_parallelism(spark), "product_id", "date").write.mode("errorifexists").partitionBy(
             "product_id", "date"
         ).parquet(table)
         return
@@ -89,13 +90,13 @@ def upsert_into_table(spark: SparkSession, bar_messages: DataFrame, table: str)
     current = existing.join(touched, ["product_id", "date"], "left_semi")
     merged = newest_per_key_stored(current.unionByName(batch))
     staging = f"{table.rstrip('/')}_staging/{uuid.uuid4().hex}"
-    merged.repartition("product_id", "date").write.mode("errorifexists").partitionBy(
+    merged.repartition(write_parallelism(spark), "product_id", "date").write.mode("errorifexists").partitionBy(
         "product_id", "date"
     ).parquet(staging)
     staged = spark.read.schema(STORED_SCHEMA).parquet(staging)
     (
         staged.select(*STORED_BAR_COLUMNS, SEQ_COLUMN, "date")
-        .repartition("product_id", "date")
+        .repartition(write_parallelism(spark), "product_id", "date")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("product_id", "date")

@@ -96,3 +96,13 @@ def materialize(df):
         return df.checkpoint(eager=True)
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+
+
+def write_parallelism(spark: SparkSession) -> int:
+    """Tasks that write a partitioned table.
+
+    Rows are hash-partitioned on the table's partition columns so each folder gets one file,
+    with an explicit task count: adaptive execution would otherwise merge small shuffle
+    partitions and leave a single task creating every folder's file in turn.
+    """
+    return max(1, int(spark.conf.get("spark.sql.shuffle.partitions", "200")))
