@@ -138,13 +138,21 @@ def latest_bars(offline: DataFrame, n: int = LATEST_N) -> DataFrame:
     kept = Window.partitionBy("product_id")
     top = top.withColumn("position", (F.count("*").over(kept) - F.col("_rn")).cast("int"))
     cols = [c for c in STORED_BAR_COLUMNS if c != "product_id"]
+    if SEQ_COLUMN in offline.columns:
+        cols.append(SEQ_COLUMN)
     return top.select("product_id", "position", *cols)
 
 
 def online_table(offline: DataFrame, n: int = LATEST_N) -> DataFrame:
-    """One row per product: ``bars`` = its latest ``n`` stored bars as an array, oldest first."""
+    """One row per product: ``bars`` = its latest ``n`` stored bars as an array, oldest first.
+
+    When the rows carry the hidden message ``seq`` it is kept in each element, so that later
+    batches can be merged into the lists without rereading the offline table.
+    """
     rows = latest_bars(offline, n)
     cols = [c for c in STORED_BAR_COLUMNS if c != "product_id"]
+    if SEQ_COLUMN in rows.columns:
+        cols.append(SEQ_COLUMN)
     return rows.groupBy("product_id").agg(
         F.transform(
             F.array_sort(F.collect_list(F.struct("position", *cols))),
@@ -161,6 +169,50 @@ def read_latest_bars(online: DataFrame) -> DataFrame:
     )
 
 
+def listed_rows(online: DataFrame) -> DataFrame:
+    """The online lists as stored rows, with the hidden ``seq`` of each element."""
+    cols = [c for c in STORED_BAR_COLUMNS if c != "product_id"] + [SEQ_COLUMN]
+    return online.select("product_id", F.explode("bars").alias("_bar")).select(
+        "product_id", *[F.col(f"_bar.{c}").alias(c) for c in cols]
+    )
+
+
+def merge_into_lists(
+    online: DataFrame, batch: DataFrame, offline: DataFrame, n: int = LATEST_N
+) -> DataFrame:
+    """New online lists of the products in ``batch`` (stored rows with the hidden ``seq``).
+
+    Rows outside a product's list rank below all of its listed rows, so the new latest ``n``
+    are among the listed rows and the batch's rows, with newer messages replacing older ones of
+    the same key. The exception is a correction that moves a listed bar to an earlier
+    ``(end_time, bar_seq)``: a bar below the list may then re-enter it, so those products alone
+    are rebuilt from the offline table. Every other product costs only its list and its batch.
+    """
+    key = ["product_id", "start_time"]
+    touched = batch.select("product_id").distinct()
+    listed = listed_rows(online).join(touched, "product_id", "left_semi")
+    moved = (
+        listed.alias("l")
+        .join(batch.alias("b"), key)
+        .filter(
+            (F.col(f"b.{SEQ_COLUMN}") > F.col(f"l.{SEQ_COLUMN}"))
+            & (
+                (F.col("b.end_time") < F.col("l.end_time"))
+                | ((F.col("b.end_time") == F.col("l.end_time")) & (F.col("b.bar_seq") < F.col("l.bar_seq")))
+            )
+        )
+        .select("product_id")
+        .distinct()
+    )
+    rebuilt = offline.join(moved, "product_id", "left_semi")
+    merged = newest_per_key_stored(
+        listed.join(moved, "product_id", "left_anti").unionByName(
+            batch.join(moved, "product_id", "left_anti")
+        )
+    ).unionByName(rebuilt.select(*listed.columns))
+    return online_table(merged, n)
+
+
 def read_training_bars(
     offline: DataFrame, products: list[str], as_of: str, days: int
 ) -> DataFrame:

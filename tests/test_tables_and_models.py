@@ -103,3 +103,35 @@ def test_dataset_fingerprint_ignores_order_and_partitioning(spark, messages):
     b = dataset_profile(df.orderBy(F.desc("start_time")).coalesce(1), cols).first()
     c = dataset_profile(df.withColumn("close", F.col("close") + F.lit(1e-9)), cols).first()
     assert a.fingerprint == b.fingerprint and a.fingerprint != c.fingerprint and a.columns == len(cols)
+
+
+def test_online_merge_handles_corrections_that_move_a_bar(spark):
+    import datetime as dt
+
+    t0 = dt.datetime(2024, 3, 1, tzinfo=dt.timezone.utc)
+    cols = [c for c in STORED_BAR_COLUMNS]
+
+    def bar(k, end_hours, seq):
+        start = t0 + dt.timedelta(hours=k)
+        end = t0 + dt.timedelta(hours=end_hours)
+        values = {c: 0.0 for c in cols}
+        values.update(product_id="BTC-USD", bar_seq=k, start_time=start, end_time=end, tick_imbalance=1,
+                      ticks=1, max_buy_run=1, max_sell_run=0, start_timestamp_unix=0, end_timestamp_unix=0)
+        return tuple(values[c] for c in cols) + (seq,)
+
+    schema = ", ".join(
+        f"{c} {t}" for c, t in zip(cols + ["_seq"], [
+            "STRING", "BIGINT", "TIMESTAMP", "TIMESTAMP", "DOUBLE", "DOUBLE", "DOUBLE", "DOUBLE", "DOUBLE",
+            "BIGINT", "BIGINT", "DOUBLE", "DOUBLE", "DOUBLE", "DOUBLE", "BIGINT", "BIGINT", "DOUBLE", "DOUBLE",
+            "BIGINT", "BIGINT", "BIGINT"])
+    )
+    history = spark.createDataFrame([bar(k, k + 0.5, 100 + k) for k in range(20)], schema)
+    online = ft.online_table(history)
+    # A correction moves the newest bar's end before every other bar's end.
+    correction = spark.createDataFrame([bar(19, -1, 500)], schema)
+    offline = ft.newest_per_key_stored(history.unionByName(correction))
+    merged = ft.read_latest_bars(ft.merge_into_lists(online, correction, offline))
+    expected = ft.latest_bars(offline.drop("_seq"))
+    assert sorted(map(tuple, merged.collect())) == sorted(map(tuple, expected.collect()))
+    # Bar 5 was 15th before the correction and re-enters the list.
+    assert 5 in [r.bar_seq for r in merged.collect()]
