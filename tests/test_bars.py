@@ -125,3 +125,18 @@ def test_volume_conserved_and_extremes_ordered(spark):
     total = sum(r[4] for r in rows)
     assert len(got) == int(total // 3)
     assert all(b.low <= min(b.open, b.close) and max(b.open, b.close) <= b.high for b in got)
+
+
+def test_bars_do_not_depend_on_chunk_length(spark, data_root):
+    import os
+
+    from barsmith.operators.trades import attach_thresholds, split_trades
+    from barsmith.sources.tables import read_table
+
+    folder = os.path.join(data_root, "odd")
+    valid, _ = split_trades(read_table(spark, folder, "trade_events"), read_table(spark, folder, "symbol_map"))
+    sized = attach_thresholds(valid, read_table(spark, folder, "bar_settings"), "tick imbalance")
+    # Ten-second chunks split many bars and side runs across chunk boundaries.
+    small = sorted(map(tuple, imbalance_bars(sized, chunk_seconds=10).collect()))
+    large = sorted(map(tuple, imbalance_bars(sized, chunk_seconds=86_400).collect()))
+    assert small == large
