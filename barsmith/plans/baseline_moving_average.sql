@@ -15,7 +15,7 @@ training AS (
 ),
 split AS (
     SELECT t.*, CASE WHEN t.end_time < c.cutoff THEN 'train' ELSE 'test' END AS split
-    FROM training t, (SELECT max(end_time) - INTERVAL 10 DAY AS cutoff FROM training) c
+    FROM training t, (SELECT max(end_time) - INTERVAL 240 HOUR AS cutoff FROM training) c
 ),
 numbered AS (
     SELECT *, row_number() OVER w - 1 AS j, lead(close, 1) OVER w AS ahead, lag(close, 1) OVER w AS back
