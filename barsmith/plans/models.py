@@ -105,7 +105,8 @@ def _product_indicators(products: list[str]) -> tuple[SQLTransformer, list[str]]
 
 
 def _input_stages(train: DataFrame, inputs: list[str]) -> tuple[list, list[str]]:
-    products = [r.product_id for r in train.select("product_id").distinct().limit(10_000).collect()]
+    # One indicator column per training product: the list is as long as the product list.
+    products = [r.product_id for r in train.select("product_id").distinct().collect()]
     indicators, names = _product_indicators(products)
     cast = SQLTransformer(
         statement="SELECT *, " + ", ".join(f"CAST({c} AS DOUBLE) AS _x_{c}" for c in inputs) + " FROM __THIS__"
