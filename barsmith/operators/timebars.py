@@ -20,15 +20,15 @@ TIME_BAR_COLUMNS = [
 def time_bars(trades: DataFrame) -> DataFrame:
     """Time bars from valid trades carrying their product's window length ``threshold`` (s).
 
-    Grouping is on ``(product_id, window)``, so the work spreads over windows even when one
-    product dominates.
+    Copies of a trade (same ``seq``) are removed first with a shuffle on ``seq``, which spreads
+    evenly whatever the products; the bars are then grouped aggregates that Spark combines
+    inside each partition before shuffling on ``(product_id, window)``, so a busy product or a
+    busy window moves only partial rows.
     """
     width = (F.col("threshold") * F.lit(1_000_000)).cast("long")
     m = F.unix_micros("trade_ts")
-    t = trades.withColumns({"_w": width, "_k": ((m - F.pmod(m, width)) / width).cast("long")})
-    # Copies of one seq fall in the same window: one shuffle on (product, window) serves both the
-    # deduplication and the aggregation.
-    t = t.repartition("product_id", "_k").dropDuplicates(["product_id", "_k", "seq"])
+    t = trades.dropDuplicates(["seq"])
+    t = t.withColumns({"_w": width, "_k": ((m - F.pmod(m, width)) / width).cast("long")})
     order = F.struct("trade_ts", "seq")
     agg = t.groupBy("product_id", "_k", "_w").agg(
         F.min_by("price", order).alias("open"),
