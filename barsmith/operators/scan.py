@@ -13,10 +13,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-# Default chunk length. A chunk is the unit of work of the local scans; one hour of one product
-# keeps tasks small even for the busiest market, while the per-product summary stays at
-# 24 rows a day.
-DEFAULT_CHUNK_SECONDS = 3600
+# Default chunk length. A chunk of one product is the unit of work of the local scans: five
+# minutes keep that task near a gigabyte even for a product with a third of 100 TB of trades
+# over four months, while the per-product summary stays at 288 rows a day.
+DEFAULT_CHUNK_SECONDS = 300
 
 CHUNK = "_chunk"
 
