@@ -7,6 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from barsmith.llm.class_model import class_scores
+from barsmith.llm.language import identify_language
 from barsmith.llm.packing import pack
 from barsmith.llm.quality import quality_rules
 from barsmith.llm.records import read_records, write_records
@@ -23,6 +25,11 @@ def documents(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/documents.parquet")
 
 
+def fold(of: int):
+    """A document's fold: the checksum of its id's digits, modulo the number of folds."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % of
+
+
 def quality(spark: SparkSession, folder: str) -> DataFrame:
     """Measures and verdict of the quality rules for every document."""
     rated = quality_rules(documents(spark, folder).select("doc_id", "text", "lang"), keep_text=False)
@@ -40,3 +47,19 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Every piece of every document in the packed sequences, with the checksum of its ids."""
     pieces = pack(documents(spark, folder), tokenizer_file(), end=1)
     return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset", "source")
+
+
+def languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The predicted language of every document; one fold in five is held out from learning."""
+    docs = documents(spark, folder).select("doc_id", "text", "lang")
+    held_out = F.coalesce(fold(5) == 0, F.lit(False))
+    found = identify_language(docs, ~held_out, keep_text=False)
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", F.col("lang_score").alias("score"), F.col("lang_kept").alias("kept"))
+
+
+def model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's log probability by words' classes and by their counts alone; one fold in
+    five is held out from learning."""
+    docs = documents(spark, folder).select("doc_id", "text")
+    held_out = F.coalesce(fold(5) == 1, F.lit(False))
+    return class_scores(docs, ~held_out).withColumn("held_out", held_out)
