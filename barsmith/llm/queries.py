@@ -8,10 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barsmith.llm.class_model import class_scores
+from barsmith.llm.decontamination import contamination
 from barsmith.llm.language import identify_language
 from barsmith.llm.packing import pack
 from barsmith.llm.quality import quality_rules
 from barsmith.llm.records import read_records, write_records
+from barsmith.llm.simhash import near_duplicates
 from barsmith.llm.staging import staging_path
 
 TOKENIZER = "word_bpe_49k.json"
@@ -63,3 +65,18 @@ def model_scores(spark: SparkSession, folder: str) -> DataFrame:
     docs = documents(spark, folder).select("doc_id", "text")
     held_out = F.coalesce(fold(5) == 1, F.lit(False))
     return class_scores(docs, ~held_out).withColumn("held_out", held_out)
+
+
+def duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's SimHash of four-word shingles, and its group of near duplicates."""
+    found = near_duplicates(documents(spark, folder).select("doc_id", "text"), words=4, distance=4, keep_text=False)
+    return found.select("doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of every document belong to passages of benchmark items, and whose."""
+    found = contamination(documents(spark, folder), spark.read.parquet(f"{folder}/benchmark.parquet"))
+    return found.select(
+        "doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.concat_ws(",", "items"), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"),
+    )
