@@ -10,12 +10,16 @@ from pyspark.sql import functions as F
 from barsmith.llm.class_model import class_scores
 from barsmith.llm.decontamination import contamination
 from barsmith.llm.language import identify_language
+from barsmith.llm.licences import known_licences, scan_licences
 from barsmith.llm.packing import pack
 from barsmith.llm.quality import quality_rules
 from barsmith.llm.records import read_records, write_records
 from barsmith.llm.simhash import near_duplicates
 from barsmith.llm.staging import staging_path
+from barsmith.llm.toxicity import score_toxicity
+from barsmith.llm.wrappers import extract_pages
 
+TOXIC_SCORE = 0.7
 TOKENIZER = "word_bpe_49k.json"
 
 
@@ -80,3 +84,23 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
         F.sha2(F.concat_ws(",", "items"), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"),
     )
+
+
+def toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's toxicity; one fold in three is held out from learning."""
+    docs = documents(spark, folder).select("doc_id", "text")
+    held_out = F.coalesce(fold(3) == 1, F.lit(False))
+    labels = spark.read.parquet(f"{folder}/labels.parquet")
+    scored = score_toxicity(docs, labels, ~held_out, keep_text=False)
+    return scored.select(
+        "doc_id", held_out.alias("held_out"), F.col("toxicity").alias("score"), (F.col("toxicity") >= TOXIC_SCORE).cast("int").alias("predicted"))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every web page."""
+    return extract_pages(spark.read.parquet(f"{folder}/pages.parquet")).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def licences(spark: SparkSession, folder: str) -> DataFrame:
+    """The licences that every document as a whole, or one of its lines, states."""
+    return scan_licences(documents(spark, folder), known_licences(spark))
