@@ -23,13 +23,15 @@ from pyspark.sql import functions as F
 
 from barsmith.llm.counts import find
 from barsmith.llm.staging import add_columns, stage
-from barsmith.llm.words import WHITE_SPACE, counted, mix, span_hashes, spans, text_blocks
+from barsmith.llm.words import WHITE_SPACE, counted, mix, span_hashes, spans, text_blocks, text_runs
 
 ORDER = 4
 #: Labelled texts of each language that are read to learn, and to calibrate.
-SAMPLE_TEXTS = 1000
+SAMPLE_TEXTS = 500
 DISCOUNT = 0.75
 UNKNOWN = "und"
+#: Words scored at once.
+_TOGETHER = 1 << 14
 
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 
@@ -126,6 +128,13 @@ def fit_characters(words: dict[str, tuple[list[str], np.ndarray]]) -> CharacterM
 def _score(models: CharacterModels, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Log probability of each text in each language, and its characters; words without a letter
     are left out."""
+    found = [_score_run(models, column[first:last]) for first, last in text_runs(column)]
+    if not found:
+        return np.zeros((0, len(models.languages))), np.zeros(0)
+    return np.concatenate([s for s, _ in found]), np.concatenate([n for _, n in found])
+
+
+def _score_run(models: CharacterModels, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     owners, hashes, found = [], [], []
     for first, last, data, offsets in text_blocks(column):
         starts, ends, own = spans(data, offsets, WHITE_SPACE)
@@ -143,7 +152,8 @@ def _score(models: CharacterModels, column: pa.Array) -> tuple[np.ndarray, np.nd
         own = places[(places >= seen) & (places < seen + len(starts))] - seen
         words += [raw[a:b].decode() for a, b in zip(starts[own].tolist(), ends[own].tolist())]
         seen += len(starts)
-    logs, places = models.words([w.lower() for w in words])
+    parts = [models.words([w.lower() for w in words[k : k + _TOGETHER]]) for k in range(0, len(words), _TOGETHER)]
+    logs, places = np.concatenate([p for p, _ in parts]), np.concatenate([n for _, n in parts])
     letters = np.array([any(map(str.isalpha, w)) for w in words], bool)
     logs[~letters], places[~letters] = 0.0, 0
     owner = np.concatenate(owners)

@@ -14,7 +14,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
-from barsmith.llm.words import LOWER, WHITE_SPACE, span_hashes, spans, text_blocks
+from barsmith.llm.words import LOWER, WHITE_SPACE, span_hashes, spans, text_blocks, text_runs
 
 _LETTER_OR_DIGIT = np.zeros(256, bool)
 _LETTER_OR_DIGIT[[*range(0x30, 0x3A), *range(0x41, 0x5B), *range(0x61, 0x7B)]] = True
@@ -98,6 +98,11 @@ class TextEncoder:
     def columns(self, column: pa.Array, end: int) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
         """For runs of rows: first row, row after the last, ids of their texts in a row, and where
         each text's ids begin and end. ``end`` closes each text; a null is an empty text."""
+        for start, stop in text_runs(column):
+            for first, last, ids, offsets in self._run(column[start:stop], end):
+                yield start + first, start + last, ids, offsets
+
+    def _run(self, column: pa.Array, end: int) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
         blocks, hashes = [], []
         for first, last, data, offsets in text_blocks(column):
             cuts = np.zeros(len(data), bool)

@@ -48,6 +48,16 @@ def text_blocks(column: pa.Array, limit: int = BLOCK_BYTES) -> Iterator[tuple[in
         first = last
 
 
+def text_runs(column: pa.Array, limit: int = 1 << 22) -> Iterator[tuple[int, int]]:
+    """First row and row after the last of runs with about ``limit`` bytes of text.
+
+    Work that needs many texts at once takes one run at a time, so its memory does not depend on
+    how many rows a batch has.
+    """
+    for first, last, _, _ in text_blocks(column, limit):
+        yield first, last
+
+
 def spans(
     data: np.ndarray, offsets: np.ndarray, breaks: np.ndarray, cuts: np.ndarray | None = None
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
