@@ -53,5 +53,8 @@ def add_columns(docs: DataFrame, compute: Callable[[pa.RecordBatch], dict[str, p
             columns = [batch.column(batch.schema.get_field_index(n)) for n in names]
             columns += [new[n] for n in arrow.names[len(names) :]]
             yield pa.RecordBatch.from_arrays([c.cast(t) for c, t in zip(columns, arrow.types)], schema=arrow)
+            # Workers outlive their tasks; what they hold back adds to the next job's memory.
+            del batch, new, columns
+            pa.default_memory_pool().release_unused()
 
     return docs.mapInArrow(run, schema)
