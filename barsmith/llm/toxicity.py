@@ -21,7 +21,7 @@ from barsmith.llm.staging import add_columns
 from barsmith.llm.words import LOWER, span_hashes, spans, text_blocks
 
 #: Labelled texts to learn from.
-SAMPLE_TEXTS = 10_000
+SAMPLE_TEXTS = 8_000
 #: Texts of the sample that a term must occur in.
 MIN_TEXTS = 5
 #: Bytes of a word's beginning that are terms of their own.

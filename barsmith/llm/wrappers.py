@@ -130,9 +130,8 @@ def _kinds(nodes: list[Node]) -> list[tuple[str, list[Node]]]:
 
 
 def summary(nodes: list[Node], kind: str = "", depth: int = 12) -> dict:
-    """A tree of kinds with each one's own text; inline elements count as their parent's text."""
-    own = " ".join(blocks([n])[0] if n.tag in _INLINE and blocks([n]) else "" for n in nodes)
-    text = own or " ".join(p for n in nodes for p in n.parts if isinstance(p, str)).strip()
+    """A tree of kinds with each one's own text."""
+    text = " ".join(p for n in nodes for p in n.parts if isinstance(p, str)).strip()
     children = [summary(group, k, depth - 1) for k, group in _kinds(nodes)] if depth else []
     furniture = any(n.furniture or n.tag == "a" for n in nodes)
     return {"kind": kind, "text": text, "size": 0 if furniture else len(text.split()), "slot": False, "pages": 1, "furniture": furniture, "parts": children}
