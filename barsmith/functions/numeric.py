@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 
 # Eight decimals hold every price and volume of the feeds; ten integer digits hold any volume.
 EXACT = "decimal(18,8)"
-# Type of running sums of EXACT values.
-EXACT_SUM = "decimal(38,8)"
+# Type of running sums of EXACT values. Spark drops a decimal from the sum of two values of 38
+# digits, so sums leave room for one more digit on each of two additions.
+EXACT_SUM = "decimal(36,8)"
 
 
 def exact(col: Column | str) -> Column:

@@ -35,7 +35,9 @@ BOOSTING = {
     "subsamplingRate": 0.7,
     "featureSubsetStrategy": "0.7",
     "minInstancesPerNode": 8,
-    "minInfoGain": 0.1,
+    # Gain is measured for each row in squared units of the target, so any fixed floor above zero
+    # would stop trees from splitting on series that move little.
+    "minInfoGain": 0.0,
     "lossType": "squared",
     "checkpointInterval": 10,
 }
@@ -104,12 +106,28 @@ def _product_indicators(products: list[str]) -> tuple[SQLTransformer, list[str]]
     return SQLTransformer(statement=f"SELECT {select} FROM __THIS__"), names
 
 
-def _input_stages(train: DataFrame, inputs: list[str]) -> tuple[list, list[str]]:
+def _well_scaled(train: DataFrame, inputs: list[str]) -> dict[str, str]:
+    """Expressions that stand for the epoch columns in a linear model.
+
+    Start, end and duration differ by less than a millisecond in values of 13 digits, which the
+    normal equations would lose. Counted from the first training bar, and with the end's
+    difference from start plus duration in place of the end, they span the same models.
+    """
+    if not {"start_timestamp_unix", "end_timestamp_unix", "bar_formation_time_seconds"} <= set(inputs):
+        return {}
+    first = train.agg(F.min("start_timestamp_unix")).first()[0] or 0
+    return {
+        "start_timestamp_unix": f"start_timestamp_unix - {first}",
+        "end_timestamp_unix": "bar_formation_time_seconds * 1000 - (end_timestamp_unix - start_timestamp_unix)",
+    }
+
+
+def _input_stages(train: DataFrame, inputs: list[str], written: dict[str, str] | None = None) -> tuple[list, list[str]]:
     # One indicator column per training product: the list is as long as the product list.
     products = [r.product_id for r in train.select("product_id").distinct().collect()]
     indicators, names = _product_indicators(products)
     cast = SQLTransformer(
-        statement="SELECT *, " + ", ".join(f"CAST({c} AS DOUBLE) AS _x_{c}" for c in inputs) + " FROM __THIS__"
+        statement="SELECT *, " + ", ".join(f"CAST({(written or {}).get(c, c)} AS DOUBLE) AS _x_{c}" for c in inputs) + " FROM __THIS__"
     )
     assembler = VectorAssembler(
         inputCols=[f"_x_{c}" for c in inputs] + names, outputCol="_features", handleInvalid="skip"
@@ -121,7 +139,7 @@ def fit_linear_regression(matrix: DataFrame, h: int = 1, inputs: list[str] | Non
     """Ordinary least squares with an intercept on the 'train' rows."""
     inputs = inputs or NUMERIC_INPUTS
     train = matrix.filter(F.col("split") == "train")
-    stages, _ = _input_stages(train, inputs)
+    stages, _ = _input_stages(train, inputs, _well_scaled(train, inputs))
     lr = LinearRegression(
         featuresCol="_features",
         labelCol="target",

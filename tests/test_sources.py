@@ -121,3 +121,15 @@ def test_keyed_json_round_trip(spark, scratch):
     assert sorted(back.collect()) == sorted(valid.collect())
     again = keyed_json.replay_records(spark, f"{scratch}/records", f"{scratch}/out", f"{scratch}/ck")
     assert again.count() == 2
+
+
+def test_text_after_an_object_and_bare_times_are_rejected(spark):
+    # Made-up messages: a whole object followed by more text, and a time of day without a date.
+    late = KRAKEN_TRADE.replace("2024-01-01T00:00:00.123456Z", "12:30")
+    ticker = LIVE[3][4]
+    rows = messages(spark, [
+        (1, "Kraken", "BTC/USD", None, KRAKEN_TRADE + " x"), (2, "Kraken", "BTC/USD", None, late),
+        (3, "Coinbase", "BTC-USD", None, ticker + ticker), (4, "Coinbase", "BTC-USD", None, ticker.replace("2024-01-01T00:00:00.123456Z", "12:30")),
+    ])
+    assert [(r.seq, r.trade_ts) for r in sorted(feeds.decode_kraken_live(rows).collect())] == [(2, None), (2, None)]
+    assert [(r.seq, r.trade_ts) for r in feeds.decode_coinbase_live(rows).collect()] == [(4, None)]
