@@ -231,7 +231,8 @@ def extract_pages(pages: DataFrame, key: str = "page_id", url: str = "url", html
     host = F.coalesce(F.regexp_extract(F.lower(url), r"^[a-z]+://([^/:?#]+)", 1), F.lit(""))
     rows = pages.select(key, url, host.alias("_host"), F.coalesce(F.col(html).cast("string"), F.lit("")).alias("_html"))
     # Few pages of each host are kept, whatever its size: the share falls as the host grows.
-    sizes = rows.where("_html <> ''").groupBy("_host").agg(F.count("*").alias("_n"))
+    # Written first, the hosts' sizes are known to be few or many: only with many are pages moved.
+    sizes = stage(rows.where("_html <> ''").groupBy("_host").agg(F.count("*").alias("_n")), "hosts")
     draw = F.pmod(F.xxhash64("_html", F.lit(7)), F.lit(1 << 30)) / (1 << 30)
     drawn = rows.where("_html <> ''").join(sizes, "_host").where(draw * F.col("_n") < sample).groupBy("_host").agg(F.collect_set("_html").alias("pages"))
 
