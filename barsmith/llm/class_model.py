@@ -83,8 +83,8 @@ def exchange(first: np.ndarray, second: np.ndarray, n: np.ndarray, words: int, c
 
 @dataclass
 class ClassModel:
-    """``words`` are sorted hashes with their ``counts`` and ``classes``; transitions and the mass
-    of the classes are log10. A word has ``rare`` as divisor if its class is that of rare words."""
+    """``words`` are sorted hashes with their ``counts`` and ``classes``. ``steps`` are log10
+    probabilities of one class after another, ``sizes`` the classes' tokens."""
 
     words: np.ndarray
     counts: np.ndarray
