@@ -7,6 +7,7 @@ pruning and filter pushdown reach the Parquet scan.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 TRADE_EVENTS = (
@@ -56,3 +57,13 @@ STORED_BAR_COLUMNS = [
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read ``<folder>/<name>.parquet`` with its declared schema."""
     return spark.read.schema(SCHEMAS[name]).parquet(f"{folder.rstrip('/')}/{name}.parquet")
+
+
+def read_if_written(spark: SparkSession, path: str, schema) -> DataFrame | None:
+    """The table at ``path``, or None if nothing was ever written there."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as exc:
+        if "PATH_NOT_FOUND" in str(exc):
+            return None
+        raise

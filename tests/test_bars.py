@@ -10,6 +10,7 @@ from hypothesis import strategies as st
 
 from barsmith.operators.imbalance import assign_imbalance_bars, imbalance_bars
 from barsmith.operators.volume import volume_bars
+from barsmith.plans.bar_jobs import imbalance_bar_job
 
 T0 = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
 TRADES = "seq BIGINT, product_id STRING, side STRING, price DOUBLE, volume DOUBLE, trade_ts TIMESTAMP, threshold DOUBLE"
@@ -140,3 +141,16 @@ def test_bars_do_not_depend_on_chunk_length(spark, data_root):
     small = sorted(map(tuple, imbalance_bars(sized, chunk_seconds=10).collect()))
     large = sorted(map(tuple, imbalance_bars(sized, chunk_seconds=86_400).collect()))
     assert small == large
+
+
+def test_a_rebuild_replaces_the_whole_table(spark, scratch):
+    # Made-up trades, one a day, so that bars of the first build lie in folders that later ones lack.
+    trades = trades_df(spark, [(k, 86400 * k, "buy", 100, 1) for k in range(6)], 1).drop("threshold")
+    trades = trades.selectExpr("*", "'Kraken' AS exchange")
+    symbols = spark.createDataFrame([("BTC-USD", "Kraken", "BTC-USD")], "symbol STRING, exchange STRING, product_id STRING")
+
+    def build(threshold):
+        sizes = spark.createDataFrame([("BTC-USD", "tick imbalance", threshold)], "product_id STRING, bar_type STRING, threshold DOUBLE")
+        return imbalance_bar_job(spark, trades, symbols, sizes, f"{scratch}/bars", f"{scratch}/quarantine")
+
+    assert [build(size).count() for size in (1.0, 3.0, 100.0)] == [6, 2, 0]

@@ -4,6 +4,7 @@ import datetime as dt
 import json
 
 from barsmith.operators.trades import split_trades
+from barsmith.plans.ingest import history_backfill_job
 from barsmith.sources import feeds, history, keyed_json
 
 MESSAGES = (
@@ -133,3 +134,34 @@ def test_text_after_an_object_and_bare_times_are_rejected(spark):
     ])
     assert [(r.seq, r.trade_ts) for r in sorted(feeds.decode_kraken_live(rows).collect())] == [(2, None), (2, None)]
     assert [(r.seq, r.trade_ts) for r in feeds.decode_coinbase_live(rows).collect()] == [(4, None)]
+
+
+INDEX = (
+    "url_md5 STRING, exchange STRING, product_id STRING, page BIGINT, cursor BIGINT, "
+    "trade_count BIGINT, archived_at TIMESTAMP"
+)
+SYMBOLS = [("BTC/USD", "Kraken", "BTC-USD")]
+
+
+def test_backfill_keeps_trades_of_two_exchanges_and_survives_a_failed_run(spark, scratch):
+    # Made-up pages with one trade each, all of symbol BTC/USD.
+    one = lambda seq, exchange, number, price: (
+        seq, exchange, "BTC/USD", number, page([[price, "1.0", 1704067200.0 + seq, "b", "m", ""]], seq))
+    spark.createDataFrame([], INDEX).write.parquet(f"{scratch}/index")
+    symbols = spark.createDataFrame(SYMBOLS, "symbol STRING, exchange STRING, product_id STRING")
+    paths = f"{scratch}/index", f"{scratch}/archive", f"{scratch}/trades"
+
+    def run(index, *pages):
+        history_backfill_job(spark, messages(spark, pages), symbols, index, *paths[1:], as_of="2024-01-10 00:00:00")
+
+    def stored():
+        rows = spark.read.schema(history.HISTORY_TRADES).parquet(paths[2]).collect()
+        return sorted((r.exchange, r.page, r.price) for r in rows), spark.read.parquet(paths[1]).count()
+
+    run(paths[0], one(1, "Kraken", 5, "1.5"))
+    run(paths[0], one(2, "Other", 5, "2.5"))
+    assert stored() == ([("Kraken", 5, 1.5), ("Other", 5, 2.5)], 2)
+    # A run whose index was lost, as if it had failed before listing its pages; then a lower page lands.
+    spark.createDataFrame([], INDEX).write.parquet(f"{scratch}/lost")
+    run(f"{scratch}/lost", one(1, "Kraken", 5, "1.5"), one(3, "Kraken", 4, "0.5"))
+    assert stored() == ([("Kraken", 4, 0.5), ("Kraken", 5, 1.5), ("Other", 5, 2.5)], 3)
