@@ -45,8 +45,10 @@ DEFAULT_FEATURE_SPEC: list[tuple[str, dict]] = [
     ("rolling_kurtosis", {"window": 10}),
 ]
 
+# Calendar parts, all of which are added unless the spec names some in ``parts``.
+CALENDAR_PARTS = ["weekday", "month_day", "hour", "minute"]
 FEATURE_COLUMNS = [
-    "weekday", "month_day", "hour", "minute", "pct_change", "log_return_1", "log_return_5",
+    *CALENDAR_PARTS, "pct_change", "log_return_1", "log_return_5",
     "rsi_14", "momentum_14", "volatility_14", "cumulative_price_change", "high_low_pct", "vwap",
     "average_trade_size", "adi", "moving_avg_3", "ema_10", "skewness", "kurtosis",
 ]
@@ -64,7 +66,7 @@ def feature_names(spec: list[tuple[str, dict]]) -> list[str]:
         if name not in KNOWN_FEATURES:
             raise ValueError(f"unknown feature {name!r}")
         if name == "temporal_features":
-            names += ["weekday", "month_day", "hour", "minute"]
+            names += p.get("parts", CALENDAR_PARTS)
         elif name == "pct_change":
             names.append("pct_change")
         elif name == "log_return":
@@ -152,7 +154,8 @@ def add_features(
     cols: dict = {}
     for name, p in spec:
         if name == "temporal_features":
-            cols.update(ind.temporal_columns())
+            parts = ind.temporal_columns()
+            cols.update({c: parts[c] for c in p.get("parts", CALENDAR_PARTS)})
         elif name == "pct_change":
             cols["pct_change"] = ind.pct_change(w, i, int(p.get("n_bars", 1)))
         elif name == "log_return":
@@ -209,6 +212,23 @@ def add_features(
     return result.select(*base_cols, *[c for c in names if c not in base_cols])
 
 
+def feature_skew(
+    served: DataFrame, trained: DataFrame, features: list[str] = FEATURE_COLUMNS, tolerance: float = 1e-6
+) -> DataFrame:
+    """One row per served bar and feature: its value when served and in training data, and
+    whether they differ by more than ``tolerance`` of the larger one. Bars that only one side
+    has are left out."""
+    both = served.alias("s").join(trained.alias("t"), ["product_id", "start_time"])
+    values = [
+        F.struct(F.lit(c).alias("feature"), F.col(f"s.{c}").cast("double").alias("served"), F.col(f"t.{c}").cast("double").alias("trained"))
+        for c in features
+    ]
+    scale = F.greatest(F.abs("served"), F.abs("trained"))
+    return both.select("product_id", F.inline(F.array(*values))).withColumn(
+        "differs", F.abs(F.col("served") - F.col("trained")) > tolerance * scale
+    )
+
+
 def feature_matrix(offline: DataFrame, keys: list[str] | None = None, **kw) -> DataFrame:
     """Stored bars with all default features; rows holding any NULL are dropped afterwards."""
     keys = keys or ["product_id"]

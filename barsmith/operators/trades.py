@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barsmith.operators.lookup import small_side
 
 TRADE_FIELDS = ["product_id", "side", "price", "volume", "trade_ts", "exchange"]
 BAR_TYPES = ("tick imbalance", "volume", "time")
@@ -35,7 +34,7 @@ def label_trades(trades: DataFrame, symbol_map: DataFrame) -> DataFrame:
     Duplicated ``seq`` rows are not removed here; callers that need one row per message
     deduplicate on the partitioning they already shuffle on.
     """
-    symbols = small_side(
+    symbols = (
         symbol_map.select(F.col("symbol").alias("_sym"), F.col("product_id").alias("_canonical"))
     )
     joined = trades.join(symbols, trades["product_id"] == F.col("_sym"), "left")
@@ -105,7 +104,7 @@ def attach_thresholds(valid: DataFrame, settings: DataFrame, bar_type: str) -> D
     Trades of products without a setting of that type are dropped (inner join). The settings
     table has one row per product and type, so the join never multiplies trades.
     """
-    chosen = small_side(
+    chosen = (
         settings.filter(F.col("bar_type") == F.lit(bar_type))
         .select("product_id", "threshold")
         .dropDuplicates(["product_id"])

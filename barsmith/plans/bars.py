@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from barsmith.operators import imbalance, timebars, volume
+from barsmith.operators import imbalance, price_gap, sweep, timebars, volume
 from barsmith.operators.bar_ids import with_bar_ids
 from barsmith.plans import bar_jobs
 from barsmith.operators.trades import attach_thresholds as _attach
@@ -117,6 +117,20 @@ def time_bars(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def bar_threshold_sweep(spark: SparkSession, folder: str) -> DataFrame:
+    """How many imbalance bars each product would get at smaller and larger thresholds."""
+    trades, symbols, settings = _inputs(spark, folder)
+    valid, _ = split_trades(trades, symbols)
+    return sweep.threshold_sweep(valid, settings.filter("bar_type = 'tick imbalance'"))
+
+
+def exchange_price_gap(spark: SparkSession, folder: str) -> DataFrame:
+    """Each Coinbase trade beside the latest Kraken price of the same product."""
+    trades, symbols, _ = _inputs(spark, folder)
+    valid, _ = split_trades(trades, symbols)
+    return price_gap.exchange_price_gap(valid)
+
+
 def bars_by_type(spark: SparkSession, folder: str) -> DataFrame:
     trades, symbols, settings = _inputs(spark, folder)
     return bar_jobs.bars_by_type(trades, symbols, settings)

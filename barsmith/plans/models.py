@@ -62,8 +62,8 @@ def baseline_train_mean(labelled: DataFrame, h: int = 1) -> DataFrame:
 def baseline_moving_average(test_rows: DataFrame, window: int = 10, horizon: int = 1) -> DataFrame:
     """Per product in ``(start_time, bar_seq)`` order: step 1 is the mean of up to ``window``
     closes ending at this row; each later step appends the last forecast and averages the last
-    ``window`` values again. Outputs ``close_forecast_<k>`` and ``forecast_<k>`` for ``k =
-    horizon``."""
+    ``window`` values again. Outputs ``close_forecast_<k>`` and ``forecast_<k>`` for every step
+    ``k`` up to ``horizon``; the percentage is null where the close is 0."""
     keys = ["product_id"]
     numbered = number_series(test_rows, keys, ["start_time", "bar_seq"])
     u, w = blocked(numbered, keys, halo=window - 1, block_rows=max(32_768, 4 * window))
@@ -74,23 +74,17 @@ def baseline_moving_average(test_rows: DataFrame, window: int = 10, horizon: int
         tail = F.slice(arr, F.greatest(n - F.lit(window) + 1, F.lit(1)), window)
         return F.aggregate(tail, F.lit(0.0), lambda s, x: s + x) / F.size(tail)
 
-    state = F.aggregate(
-        F.sequence(F.lit(1), F.lit(horizon)),
-        F.struct(closes.alias("a"), F.lit(None).cast("double").alias("f")),
-        lambda acc, _: F.struct(
-            F.concat(acc["a"], F.array(mean_last(acc["a"]))).alias("a"),
-            mean_last(acc["a"]).alias("f"),
-        ),
-    )
-    out = u.filter(~F.col("_halo")).withColumn(f"close_forecast_{horizon}", state["f"])
-    return out.select(
-        "product_id",
-        "start_time",
-        f"close_forecast_{horizon}",
-        ((F.col(f"close_forecast_{horizon}") - F.col("close")) / F.col("close") * F.lit(100.0)).alias(
-            f"forecast_{horizon}"
-        ),
+    out = u.withColumn("_closes", closes).filter(~F.col("_halo"))
+    with_forecasts = F.aggregate(
+        F.sequence(F.lit(1), F.lit(horizon)), F.col("_closes"), lambda a, _: F.concat(a, F.array(mean_last(a)))
     )
+    out = out.withColumn("_forecasts", F.slice(with_forecasts, -horizon, horizon))
+    steps = []
+    for k in range(1, horizon + 1):
+        f = F.col("_forecasts")[k - 1]
+        steps.append(f.alias(f"close_forecast_{k}"))
+        steps.append((F.try_divide(f - F.col("close"), F.col("close")) * F.lit(100.0)).alias(f"forecast_{k}"))
+    return out.select("product_id", "start_time", *steps)
 
 
 def _product_indicators(products: list[str]) -> tuple[SQLTransformer, list[str]]:
@@ -181,6 +175,23 @@ def evaluate_models(forecasts: dict[str, DataFrame], test_targets: DataFrame, h:
             test_targets.select("product_id", "start_time", "target"), ["product_id", "start_time"]
         )
         parts.append(joined.withColumns({"model": F.lit(name), "_position": F.lit(position)}))
+    return _errors(parts)
+
+
+def ablate_features(matrix: DataFrame, features: list[str], h: int = 1) -> DataFrame:
+    """Test error of least squares with all inputs (``left_out`` 'none') and, on the same rows,
+    without each of ``features`` in turn."""
+    test = matrix.filter(F.col("split") == "test")
+    parts = []
+    for position, left_out in enumerate(["none", *features]):
+        model = fit_linear_regression(matrix, h, [c for c in NUMERIC_INPUTS if c != left_out])
+        scored = score(model, test, h, keep=["target"]).withColumnRenamed(f"forecast_{h}", "_f")
+        parts.append(scored.withColumns({"model": F.lit(left_out), "_position": F.lit(position)}))
+    return _errors(parts).withColumnRenamed("model", "left_out")
+
+
+def _errors(parts: list[DataFrame]) -> DataFrame:
+    """Rows, MAE and weighted MAPE of each model, from rows with its forecast ``_f``."""
     union = parts[0]
     for p in parts[1:]:
         union = union.unionByName(p)

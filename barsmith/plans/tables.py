@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barsmith.operators import feature_tables as ft
-from barsmith.operators.features import FEATURE_MATRIX_COLUMNS, add_features, feature_matrix as _matrix
+from barsmith.operators.features import FEATURE_MATRIX_COLUMNS, add_features, feature_matrix as _matrix, feature_skew
 from barsmith.session import prepare_session, run_dir
 from barsmith.sources.tables import read_table
 
@@ -168,3 +168,8 @@ def serving_features_from(online_rows: DataFrame) -> DataFrame:
 def serving_features(spark: SparkSession, folder: str) -> DataFrame:
     online = ft.read_latest_bars(ft.online_table(offline_bars(spark, folder)))
     return serving_features_from(online)
+
+
+def serving_skew(spark: SparkSession, folder: str) -> DataFrame:
+    """Each product's newest bar: its features as served beside those in the training matrix."""
+    return feature_skew(serving_features(spark, folder), feature_matrix(spark, folder))

@@ -11,13 +11,14 @@ from pyspark.sql import functions as F
 
 from barsmith.operators import feature_tables as ft
 from barsmith.operators import labels
-from barsmith.operators.features import FEATURE_MATRIX_COLUMNS
+from barsmith.operators.features import FEATURE_COLUMNS, FEATURE_MATRIX_COLUMNS
 from barsmith.plans import models, tables
 from barsmith.session import materialize, run_dir
 
 TEST_DAYS = 10
 HORIZON = 1
 MA_WINDOW = 10
+FORECAST_STEPS = 5
 
 
 def split_bars(spark: SparkSession, folder: str) -> DataFrame:
@@ -55,6 +56,17 @@ def baseline_moving_average(spark: SparkSession, folder: str) -> DataFrame:
     return _baseline_ma(_labelled(spark, folder))
 
 
+def multi_step_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """The moving-average forecast of each of the next closes, for all test bars."""
+    test = split_bars(spark, folder).filter(F.col("split") == "test")
+    return models.baseline_moving_average(test, MA_WINDOW, FORECAST_STEPS)
+
+
+def feature_ablation(spark: SparkSession, folder: str) -> DataFrame:
+    """Test error of the linear model without each feature in turn."""
+    return models.ablate_features(materialize(_matrix(spark, folder)), FEATURE_COLUMNS, HORIZON)
+
+
 def _matrix(spark: SparkSession, folder: str) -> DataFrame:
     return models.training_matrix(split_bars(spark, folder), HORIZON)
 

@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 
 from barsmith.operators.imbalance import assign_imbalance_bars, imbalance_bars
 from barsmith.operators.volume import volume_bars
-from barsmith.plans.bar_jobs import imbalance_bar_job
+from barsmith.plans.bar_jobs import history_bar_job, imbalance_bar_job, read_build
 
 T0 = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
 TRADES = "seq BIGINT, product_id STRING, side STRING, price DOUBLE, volume DOUBLE, trade_ts TIMESTAMP, threshold DOUBLE"
@@ -154,3 +154,21 @@ def test_a_rebuild_replaces_the_whole_table(spark, scratch):
         return imbalance_bar_job(spark, trades, symbols, sizes, f"{scratch}/bars", f"{scratch}/quarantine")
 
     assert [build(size).count() for size in (1.0, 3.0, 100.0)] == [6, 2, 0]
+
+
+def test_history_trades_of_one_time_are_taken_by_page_and_place(spark, scratch):
+    # Made-up trades: a symbol that no map lists and a missing price go to the quarantine.
+    rows = [(2, 0, 3.0), (1, 1, 2.0), (1, 0, 1.0), (2, 1, 4.0), (3, 0, None)]
+    rows = [("Kraken", "BTC/USD", page, pos, "buy", price, 1.0, T0) for page, pos, price in rows]
+    rows.append(("Kraken", "btc/usd", 1, 0, "buy", 9.0, 1.0, T0))
+    trades = spark.createDataFrame(
+        rows, "exchange STRING, product_id STRING, page BIGINT, pos INT, side STRING, price DOUBLE, volume DOUBLE, trade_ts TIMESTAMP")
+    symbols = spark.createDataFrame([("BTC/USD", "Kraken", "BTC-USD")], "symbol STRING, exchange STRING, product_id STRING")
+    sizes = spark.createDataFrame([("BTC-USD", "tick imbalance", 2.0)], "product_id STRING, bar_type STRING, threshold DOUBLE")
+    for _ in range(2):
+        bars = history_bar_job(spark, trades, symbols, sizes, f"{scratch}/bars", f"{scratch}/quarantine").collect()
+        # Both bars start at the same time, so the last one stays.
+        assert [(b.product_id, b.bar_seq, b.open, b.close, b.ticks) for b in bars] == [("BTC-USD", 1, 3.0, 4.0, 2)]
+    schema = spark.createDataFrame([], "product_id STRING, reject_reason STRING").schema
+    rejected = read_build(spark, f"{scratch}/quarantine", schema).collect()
+    assert {tuple(r) for r in rejected} == {("btc/usd", "unknown_product"), ("BTC/USD", "missing_field")}
