@@ -1,14 +1,15 @@
 """Quality rules: repetition and length checks, and perplexity bands for each language.
 
-The perplexity comes from a trigram model with modified Kneser-Ney smoothing. Spark counts the
-trigrams of all texts; the model is two sorted hash arrays and a few small ones, and tasks look
-words up by binary search.
-
-* Words are cut at white space and compared with A-Z in lower case. The model's vocabulary is
-  every word that makes up at least ``WORD_SHARE`` of the corpus; all others share one entry,
-  whose probability is divided evenly among them.
-* A trigram or bigram is listed if it makes up at least ``ENTRY_SHARE`` of the corpus. The mass of
-  those left out goes to the shorter context, so probabilities still add up to one.
+The perplexity comes from a trigram model with modified Kneser-Ney smoothing over every word of the
+corpus. Its tables stay in Spark.
+
+* Words are cut at white space and compared with A-Z in lower case. A text's end counts as a word.
+* A sequence counts once for each text, and has an entry from a count of two on: what a single text
+  says tells nothing about others, and would make any text likely by its own words. The mass of
+  the rest goes to the shorter context, so probabilities still add up to one.
+* A text's log probability is a sum of one value for each of its words, pairs and triples. Values
+  of sequences with at least ``SENT_SHARE`` of the corpus go to all tasks; the texts' rarer ones are
+  joined to the table.
 * A language's band lies ``FENCE`` interquartile ranges beyond the quartiles of the log
   perplexity of its texts that pass the base rules. Texts without a language form a group. The
   mean of few words varies more, so the band of a text under ``STEADY_WORDS`` words is wider by
@@ -17,125 +18,176 @@ words up by binary search.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barsmith.llm.counts import count_keys, find, lower_words, sorted_arrays
+from barsmith.llm.counts import find, lower_words
 from barsmith.llm.staging import add_columns, stage
-from barsmith.llm.words import LOWER, NEW_LINE, WHITE_SPACE, counted, mix, run_hashes, span_hashes, spans, text_blocks
+from barsmith.llm.words import LOWER, NEW_LINE, WHITE_SPACE, mix, run_hashes, span_hashes, spans, text_blocks
 
-WORD_SHARE = 1e-4
-ENTRY_SHARE = 2.0**-20
+SENT_SHARE = 2.0**-20
+MIN_COUNT = 2
 FENCE = 3.0
 STEADY_WORDS = 100
 MIN_WORDS = 20
 MAX_REPEATED_PERCENT = 30
 REPEAT_WINDOW = 8
 
-#: Bits of a word number in a packed sequence: numbers stay below 1/WORD_SHARE + 2.
-_BITS = np.uint64(20)
+#: What stands before a text's first word and after its last.
+_BEGIN, _END = 0x51ED270B7F3A9C15, 0x2545F4914F6CDD1D
+#: Bits by which a word's hash is turned for each word after it.
+_TURN = 21
+#: log2 of the bits that tell most sequences without a value. The more values there are, the fewer
+#: sequences it spares the join; results do not depend on it.
+_SIEVE = 27
 _SYMBOLS = np.zeros(256, bool)
 _SYMBOLS[list(b"#*$%&|<>")] = True
 
 
 @dataclass
 class KneserNey:
-    """A trigram model. Arrays of order k: sorted packed k-grams, their discounted probability,
-    sorted packed contexts of k - 1 words, and the mass each leaves to the shorter context."""
-
-    words: np.ndarray
-    single: np.ndarray
-    keys: tuple[np.ndarray, np.ndarray]
-    shares: tuple[np.ndarray, np.ndarray]
-    contexts: tuple[np.ndarray, np.ndarray]
-    left: tuple[np.ndarray, np.ndarray]
-
-    def log10(self, packed: np.ndarray) -> np.ndarray:
-        """log10 probability of the last word of each packed trigram."""
-        p = self.single[(packed & _mask(1)).astype(np.int64)]
-        for k in (0, 1):
-            gram = packed & _mask(k + 2)
-            at, there = find(self.contexts[k], gram >> _BITS)
-            p = np.where(there, self.left[k][at], 1.0) * p if len(self.left[k]) else p
-            at, there = find(self.keys[k], gram)
-            p = p + np.where(there, self.shares[k][at], 0.0) if len(self.shares[k]) else p
-        return np.log10(p)
-
-
-def _mask(words: int) -> np.uint64:
-    return np.uint64((1 << (int(_BITS) * words)) - 1)
-
-
-def _packed(words: np.ndarray, hashes: np.ndarray, owners: np.ndarray, texts: int) -> tuple[np.ndarray, np.ndarray]:
-    """Each word with the two before it as one number, and whether the model knows the word.
-
-    Number 0 stands for words outside the vocabulary, ``len(words) + 1`` for a text's beginning.
-    """
-    at, known = find(words, hashes)
-    ids = np.where(known, at + 1, 0).astype(np.uint64)
-    line = np.full(len(ids) + 2 * texts, len(words) + 1, np.uint64)
-    place = np.arange(len(ids)) + 2 * (owners + 1)
-    line[place] = ids
-    return line[place - 2] << (_BITS * np.uint64(2)) | line[place - 1] << _BITS | ids, known
-
-
-def _discounts(of: dict[int, int]) -> list[float]:
-    """Discounts for counts of one, two, and three or more, from the numbers of such counts."""
+    """``keys`` are sorted hashes of frequent sequences with their ``values``; ``sieve`` has a bit
+    for each of the others. ``rare`` is the log10 probability of a word without any value."""
+
+    keys: np.ndarray
+    values: np.ndarray
+    sieve: np.ndarray
+    rare: float
+
+    def split(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Values of the keys, zero if not sent, and which keys are to be looked up in the table."""
+        at, there = find(self.keys, keys)
+        values = np.where(there, self.values[at], 0.0) if len(self.keys) else np.zeros(len(keys))
+        bit = keys >> np.uint64(64 - _SIEVE)
+        return values, ~there & (self.sieve[(bit >> np.uint64(6)).astype(np.int64)] >> (bit & np.uint64(63)) & np.uint64(1) == 1)
+
+
+def _turned(x: np.ndarray) -> np.ndarray:
+    return x << np.uint64(_TURN) | x >> np.uint64(64 - _TURN)
+
+
+def _key(*words: str) -> Column:
+    """The hash of a sequence of word hashes, as ``_lines`` and ``_turned`` give it."""
+    key = F.col(words[0])
+    for word in words[1:]:
+        key = F.shiftleft(key, _TURN).bitwiseOR(F.shiftrightunsigned(key, 64 - _TURN)).bitwiseXOR(F.col(word))
+    return key
+
+
+def _lines(hashes: np.ndarray, owners: np.ndarray, texts: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Texts with two beginnings and an end each, where their words and ends stand, and whose they are."""
+    line = np.full(len(hashes) + 3 * texts, _BEGIN, np.uint64)
+    line[np.arange(len(hashes)) + 3 * owners + 2] = hashes
+    sizes = np.bincount(owners, minlength=texts) + 3
+    line[np.cumsum(sizes) - 1] = _END
+    place = np.arange(len(hashes) + texts) + 2 * (np.repeat(np.arange(texts), sizes - 2) + 1)
+    return line, place, np.repeat(np.arange(texts), sizes - 2)
+
+
+def _triples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Distinct word triples of each block with the texts that have them (n) and their places (m)."""
+    for batch in batches:
+        for _, _, data, offsets in text_blocks(batch.column(0)):
+            line, place, owners = _lines(*lower_words(data, offsets), len(offsets) - 1)
+            keys = _turned(_turned(line[place - 2]) ^ line[place - 1]) ^ line[place]
+            # Stable, so that the places of one text stand together.
+            order = np.argsort(keys, kind="stable")
+            keys, owners, place = keys[order], owners[order], place[order]
+            new = np.concatenate(([True], keys[1:] != keys[:-1]))
+            first = np.flatnonzero(new)
+            new[1:] |= owners[1:] != owners[:-1]
+            at = place[first]
+            columns = [line[at - 2].view(np.int64), line[at - 1].view(np.int64), line[at].view(np.int64),
+                       np.add.reduceat(new.astype(np.int64), first), np.diff(np.append(first, len(keys)))]
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["a", "b", "c", "n", "m"])
+
+
+def _rest(table: DataFrame) -> tuple[Column, float]:
+    """Counts less their discounts: for one, two, and three or more, from how many have each count.
+    Also what remains of a count of one."""
+    of = {r["n"]: r["k"] for r in table.where("n <= 4").groupBy("n").agg(F.count("*").alias("k")).collect()}
     n = [of.get(k, 0) for k in range(5)]
     y = n[1] / (n[1] + 2 * n[2]) if n[1] else 0.5
-    return [min(max(k - (k + 1) * y * n[k + 1] / n[k], 0.1), k - 0.05) if n[k] else 0.5 * k for k in (1, 2, 3)]
+    off = [min(max(k - (k + 1) * y * n[k + 1] / n[k], 0.1), k - 0.05) if n[k] else 0.5 * k for k in (1, 2, 3)]
+    return F.col("n") - F.when(F.col("n") == 1, off[0]).when(F.col("n") == 2, off[1]).otherwise(off[2]), 1 - off[0]
 
 
-def fit_kneser_ney(docs: DataFrame, word_share: float = WORD_SHARE, entry_share: float = ENTRY_SHARE) -> KneserNey:
-    """Count the texts of ``docs`` (its only column) and build the model."""
+def fit_kneser_ney(docs: DataFrame, min_count: int = MIN_COUNT) -> tuple[KneserNey, DataFrame]:
+    """The model of the texts of ``docs`` (its only column), and the table (key, value) of the
+    sequences too rare to be sent to all tasks."""
     spark = docs.sparkSession
-    counts = stage(count_keys(docs, lambda data, offsets: lower_words(data, offsets)[0]), "word-counts")
-    total, types = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    words, _ = sorted_arrays(counts.where(F.col("n") >= word_share * total))
-    sent = spark.sparkContext.broadcast(words)
-
-    def trigrams(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-        hashes, owners = lower_words(data, offsets)
-        return _packed(sent.value, hashes, owners, len(offsets) - 1)[0]
-
-    bits = int(_BITS)
-    three = stage(count_keys(docs, trigrams), "trigram-counts")
-    # Below the longest sequences, a count is the number of different words seen before it.
-    two = three.groupBy((F.col("key").bitwiseAND(int(_mask(2)))).alias("key")).agg(F.count("*").alias("n"))
-    two = stage(two, "bigram-counts")
-    one = two.groupBy((F.col("key").bitwiseAND(int(_mask(1)))).alias("key")).agg(F.count("*").alias("n"))
-
-    keys, shares, contexts, left = [], [], [], []
-    for table in (two, three):
-        of = {r["n"]: r["m"] for r in table.where("n <= 4").groupBy("n").agg(F.count("*").alias("m")).collect()}
-        off = _discounts(of)
-        mass = table.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
-        context = F.shiftright("key", bits)
-        less = F.when(F.col("n") == 1, off[0]).when(F.col("n") == 2, off[1]).otherwise(off[2])
-        listed = table.where(F.col("n") >= entry_share * mass).withColumns({"context": context, "rest": F.col("n") - less})
-        sums = table.groupBy(context.alias("context")).agg(F.sum("n").alias("seen"))
-        rows = listed.join(sums, "context").select("key", (F.col("rest") / F.col("seen")).alias("n"))
-        k, share = sorted_arrays(rows)
-        c, used = counted(k >> _BITS, share)
-        keys.append(k), shares.append(share), contexts.append(c), left.append(np.maximum(1.0 - used, 1e-9))
-    k, n = sorted_arrays(one)
-    single = np.full(len(words) + 2, 0.5)
-    single[k.astype(np.int64)] += n
-    single /= single.sum()
-    single[0] /= max(types - len(words), 1)
-    # An entry for all words outside the vocabulary is as likely as one of them.
-    for grams, share in zip(keys, shares):
-        share[grams & _mask(1) == 0] /= max(types - len(words), 1)
-    sent.unpersist()
-    return KneserNey(words, single, tuple(keys), tuple(shares), tuple(contexts), tuple(left))
-
-
-def _measures(model: KneserNey, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """Rows: words, code points in words, symbols, repeated lines, repeated words, log10 sum."""
+    begin = int(np.uint64(_BEGIN).view(np.int64))
+    three = docs.mapInArrow(_triples, "a long, b long, c long, n long, m long")
+    three = stage(three.groupBy("a", "b", "c").agg(F.sum("n").alias("n"), F.sum("m").alias("m")), "triples")
+    # Below the triples, a count is the number of different words seen before. Nothing differs
+    # before a text's first word, so there texts count.
+    before = F.when(F.col("b") == begin, F.sum("n")).otherwise(F.count("*"))
+    two = stage(three.groupBy("b", "c").agg(before.alias("n"), F.sum("m").alias("m")), "pairs")
+    one = stage(two.groupBy(F.col("c").alias("w")).agg(F.count("*").alias("n"), F.sum("m").alias("m")), "words")
+
+    rest, single = _rest(one)
+    total, types, kept, tokens = one.agg(*[F.coalesce(x, F.lit(0)) for x in (F.sum("n"), F.count("*"), F.sum(rest), F.sum("m"))]).first()
+    even = (total - kept + 1) / (total + 1) / (types + 1)
+    rare = single / (total + 1) + even
+    listed = F.col("n") >= min_count
+
+    def left(table: DataFrame, rest: Column, *context: str) -> DataFrame:
+        """How often each context was seen, and the mass it leaves to the shorter one."""
+        sums = table.groupBy(*context).agg(F.sum("n").alias("seen"), F.sum(F.when(listed, rest).otherwise(0.0)).alias("used"), F.sum("m").alias("times"))
+        return sums.where("used > 0").select(*context, "seen", (1 - F.col("used") / F.col("seen")).alias("left"), "times")
+
+    rest_two, _ = _rest(two)
+    rest_three, _ = _rest(three)
+    words = one.select("w", F.when(listed, rest / (total + 1) + even).otherwise(rare).alias("p"), "m")
+    after_one = stage(left(two, rest_two, "b"), "word-contexts")
+    after_two = stage(left(three, rest_three, "a", "b"), "pair-contexts")
+    single_words = words.select(F.col("w").alias("c"), "p")
+    # What an entry adds to the log probability that the shorter context gives.
+    pairs = (
+        two.where(listed).select("b", "c", rest_two.alias("rest"), "m").join(after_one, "b").join(single_words, "c")
+        .select("b", "c", "m", F.log10(1 + F.col("rest") / (F.col("seen") * F.col("left") * F.col("p"))).alias("value"))
+    )
+    pairs = stage(pairs, "pair-values")
+    shorter = F.coalesce("left_one", F.lit(1.0)) * F.col("p") * F.pow(F.lit(10.0), F.coalesce("value", F.lit(0.0)))
+    triples = (
+        three.where(listed).select("a", "b", "c", rest_three.alias("rest"), "m").join(after_two, ["a", "b"])
+        .join(after_one.select("b", F.col("left").alias("left_one")), "b", "left").join(single_words, "c")
+        .join(pairs.select("b", "c", "value"), ["b", "c"], "left")
+        .select(_key("a", "b", "c").alias("key"), "m", F.log10(1 + F.col("rest") / (F.col("seen") * F.col("left") * shorter)).alias("value"))
+    )
+    parts = [
+        words.where(F.col("p") != rare).select(F.col("w").alias("key"), "m", F.log10(F.col("p") / rare).alias("value")),
+        after_one.select(F.col("b").alias("key"), F.col("times").alias("m"), F.log10("left").alias("value")),
+        pairs.select(_key("b", "c").alias("key"), "m", "value"),
+        after_two.select(_key("a", "b").alias("key"), F.col("times").alias("m"), F.log10("left").alias("value")),
+        triples,
+    ]
+    values = parts[0]
+    for part in parts[1:]:
+        values = values.unionByName(part)
+    values = stage(values.groupBy("key").agg(F.max("m").alias("m"), F.sum("value").alias("value")), "values")
+
+    often = F.col("m") >= SENT_SHARE * tokens
+    sent = values.where(often).select("key", "value").toArrow()
+    keys = sent["key"].to_numpy().view(np.uint64)
+    order = np.argsort(keys)
+    bit = F.shiftrightunsigned("key", 64 - _SIEVE)
+    cells = values.where(~often).groupBy(F.shiftright(bit, 6).alias("cell")).agg(F.bit_or(F.expr(f"shiftleft(1L, cast(shiftrightunsigned(key, {64 - _SIEVE}) & 63 as int))")).alias("bits")).toArrow()
+    sieve = np.zeros(1 << (_SIEVE - 6), np.uint64)
+    sieve[cells["cell"].to_numpy()] = cells["bits"].to_numpy().view(np.uint64)
+    return KneserNey(keys[order], sent["value"].to_numpy()[order], sieve, float(np.log10(rare))), values.where(~often).select("key", "value")
+
+
+def _measures(model: KneserNey, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Rows: words, code points in words, symbols, repeated lines, repeated words, log10 sum.
+
+    Also the keys whose values are still to be added to the sums, by text, and how many each has.
+    """
     texts = len(offsets) - 1
     starts, ends, owners = spans(data, offsets, WHITE_SPACE)
     hashes = span_hashes(LOWER[data], starts, ends)
@@ -167,9 +219,20 @@ def _measures(model: KneserNey, data: np.ndarray, offsets: np.ndarray) -> np.nda
     np.subtract.at(marks, twice + n, 1)
     repeated_words = np.bincount(owners[np.cumsum(marks)[:-1] > 0], minlength=texts)
 
-    packed, _ = _packed(model.words, hashes, owners, texts)
-    logs = np.bincount(owners, model.log10(packed), minlength=texts)
-    return np.stack([np.bincount(owners, minlength=texts), points, symbols, repeated_lines, repeated_words, logs])
+    line, place, of = _lines(hashes, owners, texts)
+    pair = _turned(line[place - 2]) ^ line[place - 1]
+    # Each word or end brings the word and the pair before it, and the triple that it ends. The
+    # end brings itself and its pair too, as no word follows.
+    last = np.cumsum(np.bincount(owners, minlength=texts) + 1) - 1
+    end = _turned(line[place[last] - 1]) ^ line[place[last]]
+    keys = np.concatenate((line[place - 1], pair, _turned(pair) ^ line[place], line[place[last]], end))
+    of = np.concatenate((of, of, of, np.arange(texts), np.arange(texts)))
+    values, open_ = model.split(keys)
+    n_words = np.bincount(owners, minlength=texts)
+    logs = np.bincount(of, values, minlength=texts) + model.rare * (n_words + 1)
+    keys, of = keys[open_], of[open_]
+    found = np.stack([n_words, points, symbols, repeated_lines, repeated_words, logs])
+    return found, keys[np.argsort(of, kind="stable")].view(np.int64), np.bincount(of, minlength=texts)
 
 
 def quality_rules(docs: DataFrame, text: str = "text", language: str = "lang", keep_text: bool = True, fence: float = FENCE) -> DataFrame:
@@ -177,29 +240,34 @@ def quality_rules(docs: DataFrame, text: str = "text", language: str = "lang", k
 
     Added columns: ``n_words``, ``word_chars``, ``n_symbols``, ``n_dup_lines`` (lines that repeat
     an earlier one), ``n_repeat_words`` (words in runs of eight that occur twice or more),
-    ``log10_perplexity`` per word (null without words), ``base_failed`` and ``kept``. A null text
+    ``log10_perplexity`` per word, the text's end included (null without words), ``base_failed`` and ``kept``. A null text
     has no words, fails the base rules and is not kept; repeated rows each get their own result;
     an empty table gives an empty one. Columns of ``docs`` with an added name are replaced.
     """
-    model = docs.sparkSession.sparkContext.broadcast(fit_kneser_ney(docs.select(F.col(text).cast("string"))))
+    fitted, values = fit_kneser_ney(docs.select(F.col(text).cast("string")))
+    model = docs.sparkSession.sparkContext.broadcast(fitted)
 
     def compute(batch: pa.RecordBatch) -> dict[str, pa.Array]:
         column = batch.column(batch.schema.get_field_index(text))
         parts = [_measures(model.value, data, offsets) for _, _, data, offsets in text_blocks(column)]
-        found = np.concatenate(parts, axis=1) if parts else np.zeros((6, 0))
+        found = np.concatenate([np.zeros((6, 0)), *[p[0] for p in parts]], axis=1)
         names = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
         out = {name: pa.array(found[k].astype(np.int64)) for k, name in enumerate(names)}
-        with np.errstate(all="ignore"):
-            out["log10_perplexity"] = pa.array(-found[5] / found[0], mask=found[0] == 0)
+        out["log10_perplexity"] = pa.array(-found[5], mask=found[0] == 0)
+        cuts = np.cumsum(np.concatenate([[0], *[p[2] for p in parts]])).astype(np.int32)
+        out["_open"] = pa.ListArray.from_arrays(pa.array(cuts), pa.array(np.concatenate([np.empty(0, np.int64), *[p[1] for p in parts]])))
         return out
 
     measured = add_columns(
-        docs, compute,
-        "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, log10_perplexity double",
+        docs.withColumn("_row", F.monotonically_increasing_id()), compute,
+        "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, log10_perplexity double, _open array<long>",
         drop=() if keep_text else (text,),
     )
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
     measured = stage(measured.withColumn("base_failed", failed), "measured")
+    added = measured.select("_row", F.explode("_open").alias("key")).join(values, "key").groupBy("_row").agg(F.sum("value").alias("_more"))
+    whole = (F.col("log10_perplexity") - F.coalesce("_more", F.lit(0.0))) / (F.col("n_words") + 1)
+    measured = measured.drop("_open").join(stage(added, "rare-values"), "_row", "left").withColumn("log10_perplexity", whole).drop("_row", "_more")
     group = F.coalesce(F.col(language).cast("string"), F.lit(""))
     quartiles = F.percentile_approx("log10_perplexity", [0.25, 0.75], 10000)
     bands = {r["g"]: r["q"] for r in measured.where(~F.col("base_failed")).groupBy(group.alias("g")).agg(quartiles.alias("q")).collect()}

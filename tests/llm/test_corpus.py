@@ -3,6 +3,7 @@
 All texts are made up for these tests.
 """
 
+import math
 import os
 import random
 import re
@@ -83,6 +84,55 @@ def test_perplexity_band_rejects_unlikely_text(spark):
     assert 1000 not in kept and len(kept) > 195
 
 
+def test_perplexity_knows_words_of_a_small_language(spark):
+    # Both languages are made up for the test; the small one has one word in 200.
+    draw = random.Random(2)
+    small = [f"{a}{b}" for a in ("ka", "lo", "mi", "nu", "pe", "ra", "so", "ti") for b in ("dar", "fen", "gol", "his", "jum", "kev", "lat", "mor", "nip", "pol")]
+    plain = [(k, " ".join(draw.choices(WORDS, k=60)), "en") for k in range(12000)]
+    clean = [(10000 + k, " ".join(small[(k + 7 * i * i + i) % 80] for i in range(60)), "xx") for k in range(60)]
+    strange = [(20000 + k, " ".join(f"q{k}z{i}" for i in range(60)), "xx") for k in range(3)]
+    rated = quality_rules(spark.createDataFrame(plain + clean + strange, "doc_id long, text string, lang string"))
+    kept = {r.doc_id for r in rated.where("lang = 'xx' and kept").collect()}
+    assert len(kept) > 55 and max(kept) < 20000
+
+
+@pytest.mark.parametrize("share", [0.0, 2.0])
+def test_perplexity_matches_brute_force(spark, share, monkeypatch):
+    monkeypatch.setattr("barsmith.llm.quality.SENT_SHARE", share)
+    draw = random.Random(4)
+    texts = [" ".join(draw.choices(WORDS, range(1, 15), k=draw.randint(1, 9))) for _ in range(80)] + ["once only", "a a a a"]
+    three = Counter(g for t in texts for g in {tuple((["<", "<"] + t.split() + [">"])[k : k + 3]) for k in range(len(t.split()) + 1)})
+    two = Counter()
+    for (_, b, c), n in three.items():
+        two[b, c] += n if b == "<" else 1
+    one = Counter((c,) for _, c in two)
+
+    def rest(table):
+        n = Counter(table.values())
+        y = n[1] / (n[1] + 2 * n[2])
+        off = [min(max(k - (k + 1) * y * n[k + 1] / n[k], 0.1), k - 0.05) if n[k] else 0.5 * k for k in (1, 2, 3)]
+        return {g: k - off[min(k, 3) - 1] for g, k in table.items()}, 1 - off[0]
+
+    (own, single), (pairs, _), (triples, _) = rest(one), rest(two), rest(three)
+    total = sum(one.values()) + 1
+    even = (total - sum(own.values())) / total / (len(one) + 1)
+
+    def chance(*gram):
+        if len(gram) == 1:
+            return (own[gram] if one.get(gram, 0) > 1 else single if gram in one else 0) / total + even
+        counts, kept = (two, pairs) if len(gram) == 2 else (three, triples)
+        after = [g for g in counts if g[:-1] == gram[:-1]]
+        seen = sum(counts[g] for g in after)
+        left = 1 - sum(kept[g] for g in after if counts[g] > 1) / seen if seen else 1
+        return (kept[gram] / seen if counts[gram] > 1 else 0) + left * chance(*gram[1:])
+
+    assert sum(chance("<", "<", c) for (c,) in one) + chance("<", "<", "?") < 1 + 1e-9
+    for r in quality_rules(spark.createDataFrame([(t, "en") for t in texts], "text string, lang string")).collect():
+        line = ["<", "<"] + r.text.split() + [">"]
+        logs = [math.log10(chance(*line[k : k + 3])) for k in range(len(line) - 2)]
+        assert r.log10_perplexity == pytest.approx(-sum(logs) / len(logs))
+
+
 def test_records_round_trip(spark, docs, rows, tokenizer, tmp_path):
     path = f"file://{tmp_path}/records"
     index = write_records(docs, path, tokenizer, end=2)
