@@ -1,18 +1,21 @@
 """Main text of web pages by wrapper induction.
 
-Pages of one host come from one template. A bounded number of each host's pages is parsed, and
-their trees are aligned one after another by simple tree matching. Nodes whose text is the same on
-all pages are the template; the others are slots. The host's wrapper names the smallest node that
-holds most of what the slots say outside links and page furniture. Every page is then aligned
-with its host's wrapper, and the blocks of the matched node are its text.
-
-Siblings of one kind, such as paragraphs, stand for one node of the wrapper, however many a page
-has.
+Pages of one host come from a few templates. Every page is parsed into a tree of blocks, in which
+siblings of one kind, such as paragraphs, share a path, however many a page has. Pages whose trees
+have the same paths are one layout.
+
+Texts are counted by path over all pages of a host. One that stands on most pages with its path is
+part of the template; the others fill slots. A layout's wrapper names the smallest path that holds
+most of what its slots say outside links, and the template's texts. A page's text is what stands
+below that path without the template.
+
+Names such as "footer" or "ads" only decide where too few pages show what varies, or which of several
+slots is the main one, and never against an element that holds most of the slots' text.
 """
 
 from __future__ import annotations
 
-import json
+import hashlib
 import re
 from collections.abc import Iterator
 from html.parser import HTMLParser
@@ -20,11 +23,13 @@ from html.parser import HTMLParser
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from barsmith.llm.staging import stage
 
-#: Pages of each host from which its wrapper is learned, about.
-SAMPLE_PAGES = 12
+#: Part of the pages with a path that a text of the template stands on, and how many at least.
+TEMPLATE_SHARE = 0.5
+TEMPLATE_PAGES = 3
 #: Part of the slots' text that the content node must hold.
 MAIN_SHARE = 0.6
 
@@ -88,172 +93,160 @@ def parse(html: str) -> Node:
     return builder.open[0]
 
 
-def blocks(nodes: list[Node]) -> list[str]:
-    """The texts of all blocks below the nodes, in page order, without page furniture."""
-    found: list[str] = []
+def _hash(*parts: object) -> int:
+    return int.from_bytes(hashlib.blake2b(repr(parts).encode("utf-8", "replace"), digest_size=8).digest(), "little", signed=True)
+
+
+def outline(html: str) -> dict:
+    """The page's blocks and lines, in page order.
+
+    Lists with an entry for each block: ``path``, ``parent`` (its place in the lists), ``named`` (as
+    page furniture), ``open`` (may hold a whole text), ``said`` (a hash of its own text, 0 without
+    any) and ``words`` outside links. ``line`` has the texts and ``owner`` their blocks. ``layout``
+    is a hash of all paths, ``page`` one of paths and texts.
+    """
+    found: dict = {k: [] for k in ("path", "parent", "named", "open", "said", "words", "line", "owner")}
+    texts: list[list[str]] = []
     line: list[str] = []
 
-    def end() -> None:
+    def block(node: Node, parent: int) -> int:
+        found["path"].append(_hash(found["path"][parent] if texts else 0, re.sub(r"\d+", "0", node.kind)))
+        found["parent"].append(parent), found["named"].append(node.furniture), found["open"].append(node.tag != "p")
+        found["words"].append(0), texts.append([])
+        return len(texts) - 1
+
+    def end(at: int) -> None:
         text = _SPACE.sub(" ", "".join(line)).strip()
         if text:
-            found.append(text)
+            found["line"].append(text), found["owner"].append(at), texts[at].append(text)
         line.clear()
 
-    # A stack, as trees may be deeper than Python's recursion.
-    todo: list = [x for n in reversed(nodes) for x in (None, n)]
+    root = parse(html)
+    # A stack, as trees may be deeper than Python's recursion. None ends a block.
+    block(root, 0)
+    todo: list = [(x, 0, False) for x in reversed(root.parts)]
     while todo:
-        part = todo.pop()
+        part, at, link = todo.pop()
         if part is None:
-            end()
+            end(at)
         elif isinstance(part, str):
             line.append(part)
-        elif part.tag in ("br", "wbr", "img"):
-            line.append(" " if part.tag == "br" else "")
-        elif part.tag not in _SILENT and not part.furniture:
-            block = part.tag not in _INLINE
-            if block:
-                end()
-                todo.append(None)
-            todo.extend(reversed(part.parts))
-    end()
-    return found
-
-
-def _kinds(nodes: list[Node]) -> list[tuple[str, list[Node]]]:
-    """Children of the nodes that are elements, those of one kind together, in order."""
-    groups: dict[str, list[Node]] = {}
-    for node in nodes:
-        for part in node.parts:
-            if isinstance(part, Node) and part.tag not in _SILENT:
-                groups.setdefault(part.kind, []).append(part)
-    return list(groups.items())
-
-
-def summary(nodes: list[Node], kind: str = "", depth: int = 12) -> dict:
-    """A tree of kinds with each one's own text."""
-    text = " ".join(p for n in nodes for p in n.parts if isinstance(p, str)).strip()
-    children = [summary(group, k, depth - 1) for k, group in _kinds(nodes)] if depth else []
-    furniture = any(n.furniture or n.tag == "a" for n in nodes)
-    return {"kind": kind, "text": text, "size": 0 if furniture else len(text.split()), "slot": False, "pages": 1, "furniture": furniture, "parts": children}
-
-
-def align(a: list[dict], b: list[dict]) -> tuple[int, list[tuple[int, int]]]:
-    """Simple tree matching of two lists of children: matched nodes, and the pairs of children."""
-    best = [[0] * (len(b) + 1) for _ in range(len(a) + 1)]
-    gain = {}
-    for i, x in enumerate(a):
-        for j, y in enumerate(b):
-            gain[i, j] = 1 + align(x["parts"], y["parts"])[0] if x["kind"] == y["kind"] else 0
-            best[i + 1][j + 1] = max(best[i][j + 1], best[i + 1][j], best[i][j] + gain[i, j])
-    pairs, i, j = [], len(a), len(b)
-    while i and j:
-        if gain[i - 1, j - 1] and best[i][j] == best[i - 1][j - 1] + gain[i - 1, j - 1]:
-            pairs.append((i - 1, j - 1))
-            i, j = i - 1, j - 1
-        elif best[i][j] == best[i - 1][j]:
-            i -= 1
-        else:
-            j -= 1
-    return best[-1][-1], pairs[::-1]
-
-
-def merge(template: dict, page: dict) -> None:
-    """Take a page into the template: matched nodes with another text become slots."""
-    template["slot"] |= template["text"] != page["text"]
-    template["size"] += page["size"]
-    template["pages"] += 1
-    _, pairs = align(template["parts"], page["parts"])
-    for i, j in pairs:
-        merge(template["parts"][i], page["parts"][j])
-    matched = {j for _, j in pairs}
-    for j, part in enumerate(page["parts"]):
-        if j not in matched:
-            template["parts"].append(part | {"slot": True})
-
-
-def induce(pages: list[str]) -> dict:
-    """The wrapper of pages of one template: a tree of kinds in which one node is ``main``."""
-    template = summary([parse(pages[0])])
-    for page in pages[1:]:
-        merge(template, summary([parse(page)]))
-    # One page alone shows no constants.
-    alone = len(pages) == 1
-
-    def weigh(node: dict) -> int:
-        own = 0 if node["furniture"] or not (node["slot"] or alone) else node["size"]
-        node["weight"] = 0 if node["furniture"] else own + sum([weigh(p) for p in node["parts"]])
-        return node["weight"]
-
-    whole, node = weigh(template), template
-    while True:
-        # Inline elements and single paragraphs are no place for a whole text.
-        inner = [p for p in node["parts"] if p["weight"] >= MAIN_SHARE * whole and p["kind"].split(".")[0] not in _INLINE | {"p"}]
-        if not whole or not inner:
-            break
-        node = max(inner, key=lambda p: p["weight"])
-    node["main"] = True
-
-    def slim(n: dict) -> dict:
-        return {"kind": n["kind"], "main": n.get("main", False), "parts": [slim(p) for p in n["parts"]]}
-
-    return slim(template)
-
-
-def extract(wrapper: dict | None, html: str) -> str:
-    """The text of the page's nodes that match the wrapper's main node.
-
-    Without a wrapper, or if the page lacks that node, the page is its own wrapper.
+            found["words"][at] += 0 if link else len(part.split())
+        elif part.tag == "br":
+            line.append(" ")
+        elif part.tag not in _SILENT:
+            link = link or part.tag == "a"
+            inner = at
+            if part.tag not in _INLINE:
+                end(at)
+                inner = block(part, at)
+                todo.append((None, inner, link))
+            todo.extend((x, inner, link) for x in reversed(part.parts))
+    end(0)
+    found["said"] = [_hash(*t) if t else 0 for t in texts]
+    layout = _hash(*sorted(set(found["path"])))
+    return found | {"layout": layout, "page": _hash(layout, *found["line"])}
+
+
+def induce(blocks: list[dict]) -> tuple[int, list[int], list[int]]:
+    """A layout's wrapper: its main path, paths to leave out, and hashes of the template's texts.
+
+    ``blocks`` has each path once, after its parent, with the ``pages`` that have it, the ``words`` on
+    all of them, and the template's texts (``fixed``) with their words (``fixed_words``).
     """
-    page = parse(html)
-
-    def find(node: dict, at: list[Node]) -> list[Node] | None:
-        if node["main"]:
-            return at
-        groups = _kinds(at)
-        children = [{"kind": k, "parts": [{"kind": x, "parts": []} for x, _ in _kinds(g)]} for k, g in groups]
-        for i, j in align(node["parts"], children)[1]:
-            if found := find(node["parts"][i], groups[j][1]):
-                return found
-        return None
-
-    found = find(wrapper, [page]) if wrapper else None
-    if not found:
-        found = find(induce([html]), [page]) or [page]
-    return "\n".join(blocks(found))
-
-
-def extract_pages(pages: DataFrame, key: str = "page_id", url: str = "url", html: str = "html", sample: int = SAMPLE_PAGES) -> DataFrame:
+    place = {b["path"]: k for k, b in enumerate(blocks)}
+    own = [(b["words"] - b["fixed_words"]) / b["pages"] for b in blocks]
+    fixed = [f for b in blocks for f in b["fixed"]]
+    if not any(own):
+        # Nothing varies, so nothing tells the template from the text.
+        own, fixed = [b["words"] / b["pages"] for b in blocks], []
+    slots, weight = own.copy(), own.copy()
+    for k in range(len(blocks) - 1, 0, -1):
+        slots[place[blocks[k]["parent"]]] += slots[k]
+    minor = [b["named"] and 2 * slots[k] <= slots[0] for k, b in enumerate(blocks)]
+    for k in range(len(blocks) - 1, 0, -1):
+        weight[k] = 0 if minor[k] else weight[k]
+        weight[place[blocks[k]["parent"]]] += weight[k]
+    main, whole = 0, weight[0]
+    # A path stands after its parent, so one walk goes down the tree.
+    for k in range(1, len(blocks)):
+        if whole and blocks[k]["open"] and weight[k] >= MAIN_SHARE * whole and place[blocks[k]["parent"]] == main:
+            main = k
+    left_out = [b["path"] for k, b in enumerate(blocks) if minor[k] and b["pages"] < TEMPLATE_PAGES]
+    return blocks[main]["path"], left_out, fixed
+
+
+def extract(page: dict, main: int, left_out: set[int], fixed: set[int]) -> str:
+    """The lines of the page's blocks at and below the main path, without the template."""
+    inside: list[bool] = []
+    for k, (path, parent) in enumerate(zip(page["path"], page["parent"])):
+        inside.append((path == main or (k > 0 and inside[parent])) and path not in left_out)
+    # A text is fixed at its path only.
+    return "\n".join(x for x, k in zip(page["line"], page["owner"]) if inside[k] and page["path"][k] ^ page["said"][k] not in fixed)
+
+
+_LISTS = {"path": pa.int64(), "parent": pa.int32(), "named": pa.bool_(), "open": pa.bool_(), "said": pa.int64(), "words": pa.int32(), "line": pa.string(), "owner": pa.int32()}
+_OUTLINE = (
+    "layout long, page long, path array<long>, parent array<int>, named array<boolean>, open array<boolean>, "
+    "said array<long>, words array<int>, line array<string>, owner array<int>"
+)
+
+
+def extract_pages(pages: DataFrame, key: str = "page_id", url: str = "url", html: str = "html") -> DataFrame:
     """For each page ``key``, ``url`` and ``text``: the blocks of its main text, one on a line.
 
-    A null or empty page has an empty text; pages without a host share a wrapper; repeated rows
-    get equal results; an empty table gives an empty one. Other columns are not read.
+    A null or empty page has an empty text; pages without a host count as one host's; repeated rows
+    get equal results and count once; an empty table gives an empty one. Other columns are not read.
     """
     host = F.coalesce(F.regexp_extract(F.lower(url), r"^[a-z]+://([^/:?#]+)", 1), F.lit(""))
-    rows = pages.select(key, url, host.alias("_host"), F.coalesce(F.col(html).cast("string"), F.lit("")).alias("_html"))
-    # Few pages of each host are kept, whatever its size: the share falls as the host grows.
-    # Written first, the hosts' sizes are known to be few or many: only with many are pages moved.
-    sizes = stage(rows.where("_html <> ''").groupBy("_host").agg(F.count("*").alias("_n")), "hosts")
-    draw = F.pmod(F.xxhash64("_html", F.lit(7)), F.lit(1 << 30)) / (1 << 30)
-    drawn = rows.where("_html <> ''").join(sizes, "_host").where(draw * F.col("_n") < sample).groupBy("_host").agg(F.collect_set("_html").alias("pages"))
+    rows = pages.select(F.col(key).alias("_key"), F.col(url).alias("_url"), host.alias("_host"), F.coalesce(F.col(html).cast("string"), F.lit("")).alias("_html"))
+
+    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for first in range(0, len(batch), 500):
+                part = batch.slice(first, 500)
+                found = [outline(page) for page in part.column(3).to_pylist()]
+                columns = [pa.array([f[k] for f in found], pa.int64()) for k in ("layout", "page")]
+                columns += [pa.array([f[k] for f in found], pa.list_(t)) for k, t in _LISTS.items()]
+                yield pa.RecordBatch.from_arrays([*part.columns[:3], *columns], names=["_key", "_url", "_host", "layout", "page", *_LISTS])
+
+    kept = rows.select("_key", "_url", "_host").schema
+    outlines = stage(rows.mapInArrow(describe, StructType(kept.fields + StructType.fromDDL(_OUTLINE).fields)), "outlines")
+
+    # Each text counts once for a page and path. What a path holds in all is its entry without text.
+    once = outlines.select("_host", "page", "path", "said", "words").dropDuplicates(["_host", "page"])
+    blocks = once.select("_host", "page", F.explode(F.arrays_zip("path", "said", "words")).alias("b")).select("_host", "page", "b.*")
+    texts = blocks.groupBy("_host", "path", "said", "page").agg(F.sum("words").alias("words")).groupBy("_host", "path", "said").agg(F.count("*").alias("n"), F.sum("words").alias("words"))
+    texts = stage(texts, "block-texts")
+    having = blocks.groupBy("_host", "path", "page").agg(F.sum("words").alias("words")).groupBy("_host", "path").agg(F.count("*").alias("pages"), F.sum("words").alias("words"))
+    having = stage(having, "paths")
+    fixed = (
+        texts.where((F.col("said") != 0) & (F.col("n") >= TEMPLATE_PAGES)).withColumnRenamed("words", "fixed_words").join(having, ["_host", "path"])
+        .where(F.col("n") > TEMPLATE_SHARE * F.col("pages"))
+        .groupBy("_host", "path").agg(F.sum("fixed_words").alias("fixed_words"), F.collect_list(F.col("path").bitwiseXOR(F.col("said"))).alias("fixed"))
+    )
+    known = stage(having.join(fixed, ["_host", "path"], "left"), "host-paths")
+
+    trees = outlines.select("_host", "layout", "path", "parent", "named", "open").dropDuplicates(["_host", "layout"])
+    places = trees.select("_host", "layout", F.col("path").alias("_all"), F.posexplode(F.arrays_zip("path", "parent", "named", "open")).alias("k", "b"))
+    places = places.select("_host", "layout", "k", "b.path", F.expr("_all[b.parent]").alias("parent"), "b.named", "b.open")
+    places = places.groupBy("_host", "layout", "path").agg(F.min("k").alias("k"), *[F.first(c).alias(c) for c in ("parent", "named", "open")])
+    entry = F.struct("k", "path", "parent", "named", "open", "pages", "words", F.coalesce("fixed_words", F.lit(0)).alias("fixed_words"), F.coalesce("fixed", F.array().cast("array<long>")).alias("fixed"))
+    layouts = places.join(known, ["_host", "path"]).groupBy("_host", "layout").agg(F.sort_array(F.collect_list(entry)).alias("blocks"))
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [json.dumps(induce(sorted(p))) for p in batch.column(1).to_pylist()]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.string())], names=["_host", "wrapper"])
+            found = [induce(b) for b in batch.column(2).to_pylist()]
+            columns = [pa.array([f[0] for f in found], pa.int64()), *[pa.array([f[k] for f in found], pa.list_(pa.int64())) for k in (1, 2)]]
+            yield pa.RecordBatch.from_arrays([*batch.columns[:2], *columns], names=["_host", "layout", "main", "left_out", "fixed"])
 
-    wrappers = stage(drawn.mapInArrow(learn, "_host string, wrapper string"), "wrappers")
+    wrappers = stage(layouts.mapInArrow(learn, "_host string, layout long, main long, left_out array<long>, fixed array<long>"), "wrappers")
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known: dict[str, dict] = {}
         for batch in batches:
-            texts = []
-            for source, page in zip(batch.column(2).to_pylist(), batch.column(3).to_pylist()):
-                if source and source not in known:
-                    if len(known) > 1000:
-                        known.clear()
-                    known[source] = json.loads(source)
-                texts.append(extract(known.get(source), page) if page else "")
+            texts = [extract(r, r["main"], set(r["left_out"]), set(r["fixed"])) for first in range(0, len(batch), 500) for r in batch.slice(first, 500).select(names).to_pylist()]
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(texts, pa.string())], names=[key, url, "text"])
 
+    names = ["path", "parent", "said", "line", "owner", "main", "left_out", "fixed"]
     schema = pages.select(key, url).withColumn("text", F.lit("")).schema
-    return rows.join(wrappers, "_host", "left").select(key, url, "wrapper", "_html").mapInArrow(read, schema)
+    return outlines.join(wrappers, ["_host", "layout"]).select("_key", "_url", *names).mapInArrow(read, schema)

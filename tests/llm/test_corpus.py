@@ -281,6 +281,22 @@ def test_main_text_of_pages(spark):
     assert (found[90], found[91], found[92]) == ("", "Only this", "")
 
 
+def test_main_text_below_many_levels(spark):
+    deep = "<p class=teaser>Short teaser {0}</p>" + "<div>" * 1500 + "<p>The article number {0} has many more words than the teaser {0}</p>" + "</div>" * 1500
+    made = [(k, "http://a.example/x", deep.format(k)) for k in range(6)]
+    found = {r.page_id: r.text for r in extract_pages(spark.createDataFrame(made, "page_id long, url string, html string")).collect()}
+    assert found == {k: f"The article number {k} has many more words than the teaser {k}" for k in range(6)}
+
+
+def test_page_template_is_told_by_its_texts(spark):
+    page = "<body class='has-sidebar'><article><header><h1>Title {0}</h1></header><div class=x>We changed our terms</div><h2 class='section-header'>Part {0}</h2><p>Words of story {0} go here</p></article></body>"
+    # The second layout has one page in fifty.
+    rare = "<body><div class=y>Call us now</div><section><p>Other words of page {0} go here</p><div class=z>All rights are ours</div></section></body>"
+    made = [(k, "http://a.example/x", (rare if k % 50 == 0 else page).format(k)) for k in range(200)]
+    found = {r.page_id: r.text for r in extract_pages(spark.createDataFrame(made, "page_id long, url string, html string")).collect()}
+    assert found == {k: f"Other words of page {k} go here" if k % 50 == 0 else f"Title {k}\nPart {k}\nWords of story {k} go here" for k in range(200)}
+
+
 def test_licences_by_whole_text_and_line(spark):
     mit = KNOWN_TEXTS[0][1]
     made = [(1, "Copyright (c) 2020 Some Body\n\n" + mit.upper().replace("SUBLICENSE", "SUBLICENCE")), (2, "text\nLicensed under CC BY 4.0\nmore"), (3, None), (4, mit + " and more"), (5, "")]
