@@ -26,8 +26,6 @@ SAMPLE_TEXTS = 8_000
 MIN_TEXTS = 5
 #: Bytes of a word's beginning that are terms of their own.
 STEMS = (4, 6)
-#: Standard errors by which a term's share of toxic texts must differ from that of all texts.
-MIN_LEAN = 2.0
 FACTORS = 4
 STEPS = 1200
 BATCH = 256
@@ -93,10 +91,9 @@ def fit_machine(column: pa.Array, labels: np.ndarray, seed: int = 7) -> FactorMa
     hashes, owners = hashes[order], owners[order]
     once = np.concatenate(([True], (hashes[1:] != hashes[:-1]) | (owners[1:] != owners[:-1])))[: len(hashes)]
     rate = np.clip(labels.mean() if len(labels) else 0.0, 0.001, 0.999)
-    terms, of, texts = np.unique(hashes[once], return_inverse=True, return_counts=True)
-    toxic = np.bincount(of, labels[owners[once]], minlength=len(terms))
-    lean = np.abs(toxic - texts * rate) / np.sqrt(texts * rate * (1 - rate))
-    terms = terms[(texts >= MIN_TEXTS) & (lean >= MIN_LEAN)]
+    # A term that is neutral by itself stays, as it may count in a pair.
+    terms, texts = np.unique(hashes[once], return_counts=True)
+    terms = terms[texts >= MIN_TEXTS]
     draw = np.random.default_rng(seed)
     machine = FactorMachine(terms, np.zeros(len(terms)), draw.normal(0, 0.01, (len(terms), FACTORS)), float(np.log(rate / (1 - rate))))
     at, own = machine.distinct(hashes, owners)

@@ -272,6 +272,17 @@ def test_toxicity_of_held_out_texts(spark):
     assert np.mean(right) > 0.95 and 0 <= found[5000] <= 1
 
 
+def test_toxicity_of_a_pair_with_a_neutral_word(spark):
+    # Made up: half of the texts with "folk" are toxic, as of all texts; with "grub" they always are.
+    draw = random.Random(6)
+    kinds = [(["grub", "folk"], 1), (["grub", "folk"], 1), (["grub"], 0), (["folk"], 0), (["folk"], 0), (["vile"], 1)]
+    made = [(k, " ".join(draw.sample(draw.choices(WORDS, k=15) + kinds[k % 6][0], 15 + len(kinds[k % 6][0]))), kinds[k % 6][1]) for k in range(1800)]
+    docs = spark.createDataFrame([r[:2] for r in made], "doc_id long, text string")
+    labels = spark.createDataFrame([(r[0], r[2]) for r in made], "doc_id long, toxic int")
+    found = {r.doc_id: r.toxicity for r in score_toxicity(docs, labels, F.col("doc_id") < 1200).collect()}
+    assert np.mean([(found[k] >= 0.5) == bool(toxic) for k, _, toxic in made if k >= 1200]) > 0.95
+
+
 def test_main_text_of_pages(spark):
     page = "<html><head><title>t</title></head><body><ul class='menu'><li>Home<li>About</ul><div>Welcome to our site</div><div id=main><p>{}<p>Caf&eacute; &amp;\n more {}</div><div class='comments'>nice {}</div><script>x<y</script>"
     made = [(k, "http://a.example/x", page.format(f"First words of story {k} go here", k, k)) for k in range(8)]
