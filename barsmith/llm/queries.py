@@ -8,10 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barsmith.llm.class_model import class_scores
+from barsmith.llm.collocations import collocations
 from barsmith.llm.decontamination import contamination
 from barsmith.llm.language import identify_language
 from barsmith.llm.licences import known_licences, scan_licences
 from barsmith.llm.packing import pack
+from barsmith.llm.personal_data import find_personal_data
 from barsmith.llm.quality import quality_rules
 from barsmith.llm.records import read_records, write_records
 from barsmith.llm.simhash import near_duplicates
@@ -104,3 +106,22 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
 def licences(spark: SparkSession, folder: str) -> DataFrame:
     """The licences that every document as a whole, or one of its lines, states."""
     return scan_licences(documents(spark, folder), known_licences(spark))
+
+
+def phrase_report(spark: SparkSession, folder: str) -> DataFrame:
+    """The phrases of each language whose words occur together more than apart."""
+    return collocations(documents(spark, folder).select("text", "lang"))
+
+
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """What personal data every document has, and where."""
+    found = find_personal_data(documents(spark, folder).select("doc_id", "text"), keep_text=False)
+
+    def listed(spans):
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
+
+    base = ["email", "ip", "card", "phone"]
+    return found.select(
+        "doc_id", *[F.size(F.filter("spans", lambda s, kind=kind: s.kind == kind)).cast("long").alias(f"n_{kind}") for kind in base],
+        F.sha2(listed(F.filter("spans", lambda s: s.kind.isin(base))), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"),
+    )
