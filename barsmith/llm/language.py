@@ -194,9 +194,10 @@ def fit_languages(docs: DataFrame, learn: Column, text: str = "text", language:
         return None
     share = F.create_map(*[F.lit(x) for name, n in sizes.items() for x in (name, sample / n)])[F.col("lang")]
     draw = F.pmod(F.xxhash64("text"), F.lit(1 << 20)) / (1 << 20)
-    drawn = stage(known.where(F.col("text").isNotNull() & (draw < share)).withColumn("fit", F.pmod(F.xxhash64("text", F.lit(1)), F.lit(5)) > 0), "labelled")
+    # Copies of a text are drawn together, so one stands for all.
+    drawn = stage(known.where(F.col("text").isNotNull() & (draw < share)).dropDuplicates(["lang", "text"]).withColumn("fit", F.pmod(F.xxhash64("text", F.lit(1)), F.lit(5)) > 0), "labelled")
     split = F.explode(F.split("text", "[ \\t-\\r]+")).alias("word")
-    counts = drawn.where("fit").select("lang", split).where(F.lower("word") != F.upper("word")).groupBy("lang", F.lower("word").alias("word")).count().toArrow()
+    counts = drawn.where("fit").select("lang", split).where(F.col("word").rlike("\\p{L}")).groupBy("lang", F.lower("word").alias("word")).count().toArrow()
     words = {}
     for name in pc.unique(counts["lang"]).to_pylist():
         own = counts.filter(pc.equal(counts["lang"], name))
@@ -218,16 +219,17 @@ def fit_languages(docs: DataFrame, learn: Column, text: str = "text", language:
 def identify_language(docs: DataFrame, learn: Column, text: str = "text", language: str = "lang", keep_text: bool = True) -> DataFrame:
     """``docs`` with ``lang_pred``, ``lang_score`` (0 to 1) and ``lang_kept`` added at the end.
 
-    Models learn from rows where ``learn`` holds. A null text, one without a letter, and every
-    text if there was nothing to learn from, get ``und``, 0 and false. Repeated rows get equal
-    results. Columns of ``docs`` with an added name are replaced.
+    Models learn from rows where ``learn`` holds. A null text and one without a letter get ``und``, 0 and
+    false. If there was nothing to learn from, no text can be rejected: all others get ``und``, 0
+    and true. Repeated rows get equal results. Columns of ``docs`` with an added name are replaced.
     """
     models = docs.sparkSession.sparkContext.broadcast(fit_languages(docs, learn, text, language))
 
     def compute(batch: pa.RecordBatch) -> dict[str, pa.Array]:
         own, n = models.value, batch.num_rows
         if own is None:
-            return {"lang_pred": pa.array([UNKNOWN] * n), "lang_score": pa.array(np.zeros(n)), "lang_kept": pa.array(np.zeros(n, bool))}
+            some = pc.match_substring_regex(pc.fill_null(batch.column(batch.schema.get_field_index(text)), ""), r"\p{L}")
+            return {"lang_pred": pa.array([UNKNOWN] * n), "lang_score": pa.array(np.zeros(n)), "lang_kept": some}
         sums, sizes = _score(own, batch.column(batch.schema.get_field_index(text)))
         some = sizes > 0
         names = np.array([*own.languages, UNKNOWN], object)

@@ -258,6 +258,20 @@ def test_language_of_held_out_texts(spark):
     assert all(found[k].lang_pred == "und" and not found[k].lang_kept for k in (900, 901, 902))
 
 
+def test_language_of_scripts_without_case(spark):
+    # Made-up texts of common letters of each script.
+    draw = random.Random(7)
+    letters = {"ar": "ابتجدرسعفقكلمنهوي", "en": "etaoinshrdlu", "zh": "的一是不了人我在有他这中大来上"}
+    made = [(k, " ".join("".join(draw.choices(letters[name], k=draw.randint(2, 7))) for _ in range(30)), name) for k, name in enumerate(sorted(letters) * 60)]
+    found = {r.doc_id: r for r in identify_language(spark.createDataFrame(made, "doc_id long, text string, lang string"), F.col("doc_id") % 5 > 0).collect()}
+    assert all(found[k].lang_pred == name and found[k].lang_kept for k, _, name in made)
+
+
+def test_nothing_is_rejected_without_labels(spark):
+    docs = spark.createDataFrame([(1, "Some words", None), (2, "一是不了", None), (3, None, None), (4, "1 2", None)], "doc_id long, text string, lang string")
+    assert {r.doc_id for r in identify_language(docs, F.lit(True)).where("lang_kept").collect()} == {1, 2}
+
+
 def test_toxicity_of_held_out_texts(spark):
     # "grub" and "folk" stand for an insult and a group; only both together are marked toxic.
     draw = random.Random(4)
