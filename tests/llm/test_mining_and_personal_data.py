@@ -1,5 +1,6 @@
 """Phrase mining and personal data against brute force. All texts and personal data are made up for these tests."""
 
+import hashlib
 import random
 import re
 from collections import Counter, defaultdict
@@ -8,6 +9,7 @@ import pytest
 
 from barsmith.llm.collocations import collocations
 from barsmith.llm.personal_data import find_personal_data
+from barsmith.llm.queries import personal_data
 
 WORDS = "river stone light garden window letter summer number table music engine paper silver market".split()
 BASE = {
@@ -98,3 +100,12 @@ def test_personal_data_has_every_base_span(spark):
 def test_identifiers_after_their_cues(spark, text, kind, value):
     found = [s for s in find_personal_data(spark.createDataFrame([(text,)], "text string")).first().spans if s.kind not in BASE]
     assert [(s.kind, text[s.start : s.end]) for s in found] == ([(kind, value)] if kind else [])
+
+
+def test_report_of_personal_data(spark, tmp_path):
+    text = "a@b.c 10.0.0.1 😀 +49 30 1234567 token = 0123456789abcdef"
+    spark.createDataFrame([(1, text), (2, None)], "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    found = {r.doc_id: tuple(r[1:]) for r in personal_data(spark, str(tmp_path)).collect()}
+    base = "email:0:5,ip:6:14,phone:17:31"
+    assert found[1] == (1, 1, 0, 1, hashlib.sha256(base.encode()).hexdigest(), f"{base},secret:40:56")
+    assert found[2] == (0, 0, 0, 0, hashlib.sha256(b"").hexdigest(), "")
