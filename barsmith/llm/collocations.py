@@ -27,12 +27,15 @@ from barsmith.llm.counts import Sieve, tally
 from barsmith.llm.staging import stage
 from barsmith.llm.words import LOWER, mix, run_hashes, span_hashes, spans, text_blocks
 
-#: Share of the texts that proposes phrases, and how far its threshold is lowered.
-SAMPLE_SHARE = 0.25
+#: Share of the texts that proposes phrases, and how far its threshold is lowered; a phrase seen
+#: once is never proposed.
+SAMPLE_SHARE = 0.1
 LOWERED = 0.8
+#: Distinct phrases that a task gathers before it hands them on.
+_HELD = 1 << 18
 
 #: Text bytes whose phrases are spelled out at once.
-_SPELL_BYTES = 1 << 22
+_SPELL_BYTES = 1 << 21
 _PARTS = 64
 
 _ENDS = np.zeros(256, bool)
@@ -90,8 +93,11 @@ def _count(docs: DataFrame, longest: int, proposed: Sieve | None = None, before:
                     out.append(phrases[whole])
                 if out:
                     yield np.concatenate(out)
+            # Workers outlive their tasks; what they hold back adds to the next job's memory.
+            del batch
+            pa.default_memory_pool().release_unused()
 
-    return docs.mapInArrow(lambda batches: tally(keys(batches)), "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
+    return docs.mapInArrow(lambda batches: tally(keys(batches), _HELD), "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
 
 
 def _spell(docs: DataFrame, longest: int, frequent: Sieve) -> DataFrame:
@@ -127,7 +133,7 @@ def frequent_phrases(docs: DataFrame, longest: int = 3, min_count: int = 10, sha
 
     ``docs`` has two text columns without nulls, group and text.
     """
-    low = max(1, int(LOWERED * share * min_count))
+    low = max(2, int(LOWERED * share * min_count))
     part = F.col("key").bitwiseAND(1) == 0
     proposed = Sieve.of(_count(docs.sample(share, seed=1), longest).where(part & (F.col("n") >= low)))
     before, frequent = None, None

@@ -28,8 +28,8 @@ def lower_words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
     return span_hashes(LOWER[data], starts, ends), owners
 
 
-def tally(parts: Iterator[np.ndarray]) -> Iterator[pa.RecordBatch]:
-    """Rows (key, n) of the keys in all parts; a key comes again only if a task has very many."""
+def tally(parts: Iterator[np.ndarray], most: int = HELD_KEYS) -> Iterator[pa.RecordBatch]:
+    """Rows (key, n) of the keys in all parts; a key comes again only if a task has over ``most``."""
     held: list[tuple[np.ndarray, np.ndarray]] = []
     total = 0
 
@@ -45,10 +45,10 @@ def tally(parts: Iterator[np.ndarray]) -> Iterator[pa.RecordBatch]:
     for keys in parts:
         held.append(counted(keys))
         total += len(held[-1][0])
-        if total > 4 * HELD_KEYS:
+        if total > 4 * most:
             held = [merged()]
             total = len(held[0][0])
-            if total > HELD_KEYS:
+            if total > most:
                 yield from out(*held.pop())
                 total = 0
     if held:
