@@ -1,8 +1,8 @@
 """Forecast models: baselines, least squares and boosted trees, evaluation and selection.
 
 Every model forecasts ``forecast_<h>``, the percent change of close ``h`` bars ahead. Models are
-fitted with MLlib on the training split and scored on the test split; only coefficients, trees
-and metric rows reach the driver.
+fitted on the training split and scored on the test split; only coefficients, sums of derivatives by
+bin, and metric rows reach the driver.
 """
 
 from __future__ import annotations
@@ -11,14 +11,15 @@ import json
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
-from pyspark.ml.regression import GBTRegressor, LinearRegression
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from barsmith.operators import boosting
+from barsmith.operators.boosting import BoostedTrees, Boosting
 from barsmith.operators.features import FEATURE_MATRIX_COLUMNS, feature_matrix
 from barsmith.operators.labels import forward_target
 from barsmith.operators.series import blocked, number_series
-from barsmith.session import ensure_checkpoint_dir
 
 KEY_COLUMNS = ["product_id", "bar_seq", "start_time", "end_time"]
 NUMERIC_INPUTS = [c for c in FEATURE_MATRIX_COLUMNS if c not in KEY_COLUMNS]
@@ -27,21 +28,6 @@ FAMILIES = {
     "baseline": ["baseline_moving_average", "baseline_train_mean"],
     "challenger": ["linear_regression"],
 }
-# Boosting settings of the challenger configuration.
-BOOSTING = {
-    "maxIter": 300,
-    "stepSize": 0.01,
-    "maxDepth": 5,
-    "subsamplingRate": 0.7,
-    "featureSubsetStrategy": "0.7",
-    "minInstancesPerNode": 8,
-    # Gain is measured for each row in squared units of the target, so any fixed floor above zero
-    # would stop trees from splitting on series that move little.
-    "minInfoGain": 0.0,
-    "lossType": "squared",
-    "checkpointInterval": 10,
-}
-
 
 def training_matrix(split_bars: DataFrame, h: int = 1) -> DataFrame:
     """Features computed per split (warm-up restarts in each) joined to that split's target."""
@@ -146,23 +132,13 @@ def fit_linear_regression(matrix: DataFrame, h: int = 1, inputs: list[str] | Non
     return Pipeline(stages=[*stages, lr]).fit(train)
 
 
-def fit_boosted_trees(
-    matrix: DataFrame, h: int = 1, inputs: list[str] | None = None, seed: int = 42, **overrides
-) -> PipelineModel:
-    """Boosted regression trees on the 'train' rows with the challenger's settings."""
-    inputs = inputs or NUMERIC_INPUTS
+def fit_boosted_trees(matrix: DataFrame, h: int = 1, inputs: list[str] | None = None, **settings) -> BoostedTrees:
+    """Boosted regression trees on the 'train' rows, with the challenger's settings unless others are given."""
     train = matrix.filter(F.col("split") == "train")
-    # Boosting checkpoints its running predictions every few rounds; that needs the folder.
-    ensure_checkpoint_dir(train.sparkSession)
-    stages, _ = _input_stages(train, inputs)
-    gbt = GBTRegressor(
-        featuresCol="_features", labelCol="target", predictionCol=f"forecast_{h}", seed=seed,
-        **{**BOOSTING, **overrides},
-    )
-    return Pipeline(stages=[*stages, gbt]).fit(train)
+    return boosting.fit_boosted_trees(train, inputs or NUMERIC_INPUTS, f"forecast_{h}", Boosting(**settings))
 
 
-def score(model: PipelineModel, rows: DataFrame, h: int = 1, keep: list[str] | None = None) -> DataFrame:
+def score(model: PipelineModel | BoostedTrees, rows: DataFrame, h: int = 1, keep: list[str] | None = None) -> DataFrame:
     keep = keep or ["product_id", "start_time"]
     return model.transform(rows).select(*keep, f"forecast_{h}")
 
@@ -232,14 +208,20 @@ def select_best_model(metrics: DataFrame, families: dict[str, list[str]] | None
     )
 
 
-def save_model(spark: SparkSession, model: PipelineModel, path: str, spec: dict) -> None:
-    """Save the fitted pipeline and its ordered feature spec (JSON) side by side."""
-    model.write().save(f"{path}/model")
-    spark.createDataFrame([(json.dumps(spec),)], "spec STRING").coalesce(1).write.mode(
+def save_model(spark: SparkSession, model: PipelineModel | BoostedTrees, path: str, spec: dict) -> None:
+    """Save the fitted model and its ordered feature spec (JSON) side by side."""
+    if isinstance(model, BoostedTrees):
+        model.save(spark, f"{path}/trees")
+    else:
+        model.write().save(f"{path}/model")
+    written = spec | {"trees": isinstance(model, BoostedTrees)}
+    spark.createDataFrame([(json.dumps(written),)], "spec STRING").coalesce(1).write.mode(
         "errorifexists"
     ).json(f"{path}/spec")
 
 
-def load_model(spark: SparkSession, path: str) -> tuple[PipelineModel, dict]:
+def load_model(spark: SparkSession, path: str) -> tuple[PipelineModel | BoostedTrees, dict]:
     spec = json.loads(spark.read.json(f"{path}/spec").first()["spec"])
+    if spec.pop("trees", False):
+        return BoostedTrees.load(spark, f"{path}/trees"), spec
     return PipelineModel.load(f"{path}/model"), spec

@@ -86,6 +86,14 @@ def boosted_trees(spark: SparkSession, folder: str) -> DataFrame:
     return models.score(model, matrix.filter(F.col("split") == "test"), HORIZON)
 
 
+def boosted_trees_metrics(spark: SparkSession, folder: str) -> DataFrame:
+    """Test error of the boosted trees."""
+    matrix = materialize(_matrix(spark, folder))
+    test = matrix.filter(F.col("split") == "test")
+    scored = models.score(models.fit_boosted_trees(matrix, HORIZON), test, HORIZON)
+    return models.evaluate_models({"boosted_trees": scored}, test, HORIZON)
+
+
 def _metrics(labelled: DataFrame, matrix: DataFrame) -> DataFrame:
     test_targets = labelled.filter(F.col("split") == "test")
     forecasts = {
@@ -114,7 +122,7 @@ def dataset_profile(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def train_forecast_models_job(
-    spark: SparkSession, offline: DataFrame, out: str, boosting_rounds: int = models.BOOSTING["maxIter"]
+    spark: SparkSession, offline: DataFrame, out: str, boosting_rounds: int = 300
 ) -> DataFrame:
     """Read, split, label, build features, fit every model, evaluate, and save the best
     challenger with its ordered feature list and the metrics. Returns the metrics with each
@@ -125,7 +133,7 @@ def train_forecast_models_job(
     matrix = materialize(models.training_matrix(split, HORIZON))
     test = matrix.filter(F.col("split") == "test")
     linear = models.fit_linear_regression(matrix, HORIZON)
-    boosted = models.fit_boosted_trees(matrix, HORIZON, maxIter=boosting_rounds)
+    boosted = models.fit_boosted_trees(matrix, HORIZON, rounds=boosting_rounds)
     forecasts = {
         "baseline_moving_average": _baseline_ma(labelled),
         "baseline_train_mean": models.baseline_train_mean(labelled, HORIZON),

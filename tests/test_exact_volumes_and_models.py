@@ -47,6 +47,6 @@ def test_boosted_trees_learn_small_moves(spark):
     y = np.where(x[:, 0] > 0, 0.1, -0.1) + draw.normal(scale=0.02, size=400)
     rows = [("A", k, "train" if k < 300 else "test", *map(float, x[k]), float(y[k])) for k in range(400)]
     table = spark.createDataFrame(rows, "product_id STRING, start_time INT, split STRING, x1 DOUBLE, x2 DOUBLE, target DOUBLE")
-    model = models.fit_boosted_trees(table, 1, ["x1", "x2"], maxIter=10, stepSize=0.3)
+    model = models.fit_boosted_trees(table, 1, ["x1", "x2"], rounds=10, rate=0.3)
     found = models.score(model, table.where("split = 'test'")).toPandas().set_index("start_time").forecast_1
     assert np.abs(found.loc[range(300, 400)] - y[300:]).mean() < 0.5 * np.abs(y[300:] - y[:300].mean()).mean()

@@ -41,7 +41,7 @@ def planted(spark):
 
 
 def test_boosted_trees_beat_the_mean_on_held_out_rows(spark, planted):
-    model = models.fit_boosted_trees(planted, 1, ["x1", "x2", "x3"], maxIter=40, stepSize=0.3, minInfoGain=0.0)
+    model = models.fit_boosted_trees(planted, 1, ["x1", "x2", "x3"], rounds=40, rate=0.3, least_gain=0.0)
     scored = models.score(model, planted.filter("split = 'test'")).join(planted, ["product_id", "start_time"])
     mae = scored.agg(F.avg(F.abs(F.col("target") - F.col("forecast_1")))).first()[0]
     mean = planted.filter("split = 'train'").agg(F.avg("target")).first()[0]
