@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from barsmith.session import write_parallelism
-from barsmith.sources.tables import BAR_MEASURES, STORED_BAR_COLUMNS
+from barsmith.sources.tables import BAR_MEASURES, STORED_BAR_COLUMNS, read_written
 
 SEQ_COLUMN = "_seq"
 LATEST_N = 14
@@ -124,7 +124,7 @@ def _read_stored(spark: SparkSession, table: str) -> DataFrame | None:
 
 def read_offline_table(spark: SparkSession, table: str) -> DataFrame:
     """The offline table's rows, stored-bar columns only."""
-    return spark.read.schema(STORED_SCHEMA).parquet(table).select(*STORED_BAR_COLUMNS)
+    return read_written(spark, table, STORED_SCHEMA).select(*STORED_BAR_COLUMNS)
 
 
 def latest_bars(offline: DataFrame, n: int = LATEST_N) -> DataFrame:

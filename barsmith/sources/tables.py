@@ -45,6 +45,16 @@ SCHEMAS = {
     "bar_settings": BAR_SETTINGS,
 }
 
+STORED_BAR = (
+    "product_id STRING, bar_seq BIGINT, start_time TIMESTAMP, end_time TIMESTAMP, "
+    + BAR_MEASURES
+    + ", start_timestamp_unix BIGINT, end_timestamp_unix BIGINT"
+)
+VOLUME_BAR = (
+    "product_id STRING, bar_seq BIGINT, start_time TIMESTAMP, end_time TIMESTAMP, open DOUBLE, high DOUBLE, "
+    "low DOUBLE, close DOUBLE, volume DOUBLE, unique_id BIGINT"
+)
+
 # Column order of a stored bar in the offline table.
 STORED_BAR_COLUMNS = [
     "product_id", "bar_seq", "start_time", "end_time", "open", "high", "low", "close", "volume",
@@ -67,3 +77,9 @@ def read_if_written(spark: SparkSession, path: str, schema) -> DataFrame | None:
         if "PATH_NOT_FOUND" in str(exc):
             return None
         raise
+
+
+def read_written(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The table at ``path`` with a declared schema; empty if nothing was written there."""
+    found = read_if_written(spark, path, schema)
+    return spark.createDataFrame([], schema) if found is None else found
