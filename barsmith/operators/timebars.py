@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barsmith.functions.numeric import exact, round4
+from barsmith.functions.numeric import exact_sum, rounded_sum
 
 TIME_BAR_COLUMNS = [
     "product_id", "window_start", "window_end", "open", "high", "low", "close", "volume",
@@ -35,8 +35,8 @@ def time_bars(trades: DataFrame) -> DataFrame:
         F.max("price").alias("high"),
         F.min("price").alias("low"),
         F.max_by("price", order).alias("close"),
-        F.sum(exact("volume")).alias("_vol"),
-        F.sum(exact("volume") * exact("price")).alias("_amt"),
+        *exact_sum("_vol", "volume"),
+        *exact_sum("_amt", "volume", "price"),
         F.count("*").cast("long").alias("ticks"),
         F.sum(F.when(F.col("side") == "buy", 1).otherwise(-1)).cast("long").alias("tick_imbalance"),
         F.min("trade_ts").alias("start_time"),
@@ -50,8 +50,8 @@ def time_bars(trades: DataFrame) -> DataFrame:
         "high",
         "low",
         "close",
-        round4(F.col("_vol")).alias("volume"),
-        round4(F.col("_amt")).alias("cumulative_trade_amount"),
+        rounded_sum("_vol").alias("volume"),
+        rounded_sum("_amt", product=True).alias("cumulative_trade_amount"),
         "ticks",
         "tick_imbalance",
         F.col("_k").alias("bar_seq"),

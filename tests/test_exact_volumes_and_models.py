@@ -2,11 +2,17 @@
 
 import datetime as dt
 import os
+import random
+from decimal import ROUND_HALF_EVEN, Decimal, localcontext
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
-from barsmith.operators.volume import volume_bar_members
+from barsmith.functions.numeric import add_sums, exact_sum, rounded_sum
+from barsmith.operators.imbalance import imbalance_bars
+from barsmith.operators.timebars import time_bars
+from barsmith.operators.volume import volume_bar_members, volume_bars
 from barsmith.plans import models, training
 
 START = dt.datetime(2024, 1, 1)
@@ -21,6 +27,34 @@ def test_running_volume_keeps_eight_decimals(spark):
     assert [(r["_k_lo"], r["_k_hi"]) for r in found] == [(0, 0), (0, 1), (1, 2)]
 
 
+def test_large_volumes_and_small_prices(spark):
+    # Made-up trades: one volume of eleven digits, and prices with digits past the eighth decimal.
+    made = [(0, 2e10, 1.23456e-7), (1, 1e6, 1.23456e-7), (2, 0.00000000125, 4.0)]
+    rows = [(k, "A", "buy", p, START + dt.timedelta(seconds=k), v, 3.0) for k, v, p in made]
+    trades = spark.createDataFrame(rows, "seq LONG, product_id STRING, side STRING, price DOUBLE, trade_ts TIMESTAMP, volume DOUBLE, threshold DOUBLE")
+    amount = round(2e10 * 1.23456e-7 + 0.123456, 4)
+    for bars in (imbalance_bars(trades), time_bars(trades.withColumn("threshold", F.lit(60.0)))):
+        bar = bars.first()
+        assert (bar.volume, bar.cumulative_trade_amount) == (20001000000.0, amount)
+    assert imbalance_bars(trades.where("seq = 1").withColumn("threshold", F.lit(1.0))).first().cumulative_trade_amount == 0.1235
+    assert volume_bars(trades.withColumn("threshold", F.lit(1e10))).count() == 2
+
+
+def test_sums_equal_exact_arithmetic(spark):
+    draw = random.Random(12)
+    number = lambda: draw.choice([draw.random(), draw.random() * 1e-6, round(draw.random() * 1e5, 3), float(draw.randint(0, 10**11)), 0.00005, -1.5])
+    rows = [(k % 40, number(), number()) for k in range(2000)] + [(99, 1e300, 2.0), (98, 5e13, 0.5)]
+    table = spark.createDataFrame(rows, "k LONG, a DOUBLE, b DOUBLE").repartition(5)
+    parts = table.groupBy("k", F.pmod(F.hash("a"), F.lit(3))).agg(*exact_sum("s", "a"), *exact_sum("p", "a", "b"))
+    found = {r.k: (r.x, r.y) for r in parts.groupBy("k").agg(*add_sums("s"), *add_sums("p", product=True)).select("k", rounded_sum("s").alias("x"), rounded_sum("p", product=True).alias("y")).collect()}
+    with localcontext() as context:
+        context.prec = 400
+        for k in found:
+            own = [(Decimal(repr(a)), Decimal(repr(b))) for j, a, b in rows if j == k]
+            want = [float(sum(x).quantize(Decimal("0.0001"), ROUND_HALF_EVEN)) for x in ([a for a, _ in own], [a * b for a, b in own])]
+            assert [x if x < 1e20 else pytest.approx(x, rel=1e-15) for x in want] == list(found[k]), k
+
+
 def test_forecasts_on_stored_bars_are_least_squares(spark, data_root):
     matrix = models.training_matrix(training.split_bars(spark, os.path.join(data_root, "sf0.01"))).cache()
     model = models.fit_linear_regression(matrix)
