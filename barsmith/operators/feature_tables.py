@@ -71,6 +71,15 @@ def _date(col: str = "start_time") -> Column:
     return F.to_date(F.col(col))
 
 
+def only_touched(stored: DataFrame, touched: DataFrame) -> DataFrame:
+    """The stored rows that lie in the folders of a batch's products and dates.
+
+    The products and dates are few beside the bars, and as values in the filter they let Spark skip all other folders.
+    """
+    products, dates = touched.agg(F.collect_set("product_id"), F.collect_set("date")).first()
+    return stored.filter(F.col("product_id").isin(products) & F.col("date").isin(dates))
+
+
 def upsert_into_table(spark: SparkSession, bar_messages: DataFrame, table: str) -> None:
     """Merge ``bar_messages`` into the partitioned offline table at ``table``.
 
@@ -87,7 +96,7 @@ def upsert_into_table(spark: SparkSession, bar_messages: DataFrame, table: str)
         ).parquet(table)
         return
     touched = batch.select("product_id", "date").distinct()
-    current = existing.join(touched, ["product_id", "date"], "left_semi")
+    current = only_touched(existing, touched).join(touched, ["product_id", "date"], "left_semi")
     merged = newest_per_key_stored(current.unionByName(batch))
     staging = f"{table.rstrip('/')}_staging/{uuid.uuid4().hex}"
     merged.repartition(write_parallelism(spark), "product_id", "date").write.mode("errorifexists").partitionBy(

@@ -135,6 +135,12 @@ def add_features(
         raise ValueError(f"block_rows must exceed {halo + _lookback(spec)}")
 
     base_cols = bars.columns
+    by_row = {"cumulative_price_change": ind.cumulative_price_change, "high_low_pct": ind.high_low_pct,
+              "average_trade_size": ind.average_trade_size, "adi": ind.adi}
+    if all(name in by_row or name == "temporal_features" for name, _ in spec):
+        # Each bar's features are its own: no order, no shuffle.
+        own = {**{n: by_row[n]() for n, _ in spec if n in by_row}, **ind.temporal_columns()}
+        return bars.select(*base_cols, *[own[c].alias(c) for c in names if c not in base_cols])
     if short_series:
         ws = Window.partitionBy(*keys).orderBy("end_time", "bar_seq")
         upto = ws.rowsBetween(Window.unboundedPreceding, Window.currentRow)

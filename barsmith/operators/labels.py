@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barsmith.operators.series import number_series, shift
+from barsmith.operators.series import DEFAULT_BLOCK_ROWS, blocked, number_series
 
 ORDER = ["end_time", "bar_seq"]
 
@@ -33,9 +33,9 @@ def forward_target(split_bars: DataFrame, h: int = 1) -> DataFrame:
     """``target`` = percent change of close ``h`` bars ahead and ``pct_change`` over ``h`` bars
     back, per split and product; each series' last ``h`` rows (no target) are dropped."""
     keys = ["split", "product_id"]
-    t = shift(_numbered(split_bars), keys, {"_c_ahead": "close"}, h)
-    t = shift(t, keys, {"_c_back": "close"}, -h)
-    t = t.filter(F.col("_c_ahead").isNotNull())
+    u, w = blocked(_numbered(split_bars), keys, halo=h, block_rows=max(DEFAULT_BLOCK_ROWS, 4 * h), ahead=h)
+    t = u.withColumns({"_c_ahead": F.lead("close", h).over(w), "_c_back": F.lag("close", h).over(w)})
+    t = t.filter(~F.col("_halo") & F.col("_c_ahead").isNotNull()).drop("_halo", "_block")
     c = F.col("close")
     return t.withColumns(
         {
@@ -50,9 +50,9 @@ def forward_target(split_bars: DataFrame, h: int = 1) -> DataFrame:
 def multi_horizon_targets(split_bars: DataFrame, horizons: list[int]) -> DataFrame:
     """``target_<h>`` for each horizon, NULL where the series has no row ``h`` ahead."""
     keys = ["split", "product_id"]
-    t = _numbered(split_bars)
-    for h in horizons:
-        t = shift(t, keys, {f"_c_{h}": "close"}, h)
+    far = max(horizons)
+    u, w = blocked(_numbered(split_bars), keys, halo=0, block_rows=max(DEFAULT_BLOCK_ROWS, 4 * far), ahead=far)
+    t = u.withColumns({f"_c_{h}": F.lead("close", h).over(w) for h in horizons}).filter(~F.col("_halo")).drop("_halo", "_block")
     return t.withColumns(
         {
             f"target_{h}": (F.try_divide(F.col(f"_c_{h}"), F.col("close")) - F.lit(1.0)) * F.lit(100.0)

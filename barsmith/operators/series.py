@@ -69,18 +69,22 @@ def shift(numbered: DataFrame, keys: list[str], columns: dict[str, str], n: int)
     return numbered.join(other, [*keys, "_g"], "left")
 
 
-def blocked(numbered: DataFrame, keys: list[str], halo: int, block_rows: int = DEFAULT_BLOCK_ROWS) -> tuple[DataFrame, WindowSpec]:
+def blocked(
+    numbered: DataFrame, keys: list[str], halo: int, block_rows: int = DEFAULT_BLOCK_ROWS, ahead: int = 0
+) -> tuple[DataFrame, WindowSpec]:
     """Rows with ``_block`` and ``_halo``: every block also holds copies of the ``halo`` rows
-    before it, flagged ``_halo = true``. Returns the rows and the window over
-    ``(series, block)`` ordered by ``_g``; a frame reaching at most ``halo`` rows back is
-    complete for every non-halo row."""
-    if block_rows <= halo:
-        raise ValueError(f"block_rows ({block_rows}) must exceed the halo ({halo})")
+    before it and of the ``ahead`` rows after it, flagged ``_halo = true``. Returns the rows and the
+    window over ``(series, block)`` ordered by ``_g``; a frame that reaches at most so far back and
+    ahead is complete for every non-halo row."""
+    if block_rows <= max(halo, ahead):
+        raise ValueError(f"block_rows ({block_rows}) must exceed the halo ({max(halo, ahead)})")
     t = numbered.withColumn("_block", F.floor(F.col("_g") / F.lit(block_rows)).cast("long"))
     last_target = F.floor((F.col("_g") + F.lit(halo)) / F.lit(block_rows)).cast("long")
+    first_target = F.greatest(F.floor((F.col("_g") - F.lit(ahead)) / F.lit(block_rows)), F.lit(0)).cast("long")
+    targets = F.array_remove(F.sequence(first_target, last_target), F.col("_block"))
     copies = (
-        t.filter(last_target > F.col("_block"))
-        .withColumn("_block", F.explode(F.sequence(F.col("_block") + 1, last_target)))
+        t.filter(last_target > first_target)
+        .withColumn("_block", F.explode(targets))
         .withColumn("_halo", F.lit(True))
     )
     u = t.withColumn("_halo", F.lit(False)).unionByName(copies)

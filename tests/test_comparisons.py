@@ -8,10 +8,12 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from barsmith.operators import feature_tables, labels
 from barsmith.operators.features import add_features
 from barsmith.operators.price_gap import exchange_price_gap
 from barsmith.operators.sweep import FACTORS, threshold_sweep
 from barsmith.plans import models, tables, training
+from barsmith.sources.tables import read_table
 
 START = dt.datetime(2024, 1, 1)
 TRADES = "seq LONG, product_id STRING, side STRING, price DOUBLE, volume DOUBLE, trade_ts TIMESTAMP, exchange STRING"
@@ -106,3 +108,20 @@ def test_served_features_differ_only_where_history_counts(spark, data_root):
     assert len(found) and len(found) % 19 == 0 and not found.differs.isna().any()
     assert not short & set(differing.product_id)
     assert not set(differing.feature) & {"weekday", "month_day", "hour", "minute", "cumulative_price_change", "high_low_pct", "average_trade_size", "adi"}
+
+
+def test_row_features_and_targets_do_not_repeat_scans(spark, data_root):
+    bars = read_table(spark, os.path.join(data_root, "odd"), "bar_feed").withColumn("split", F.lit("train"))
+    plan = lambda df: df._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan(add_features(bars, ["product_id"], [("adi", {}), ("temporal_features", {})]))
+    few, many = (plan(labels.multi_horizon_targets(bars, h)).count("Scan") for h in ([1], [1, 3, 5, 8]))
+    assert few == many
+
+
+def test_upserts_read_touched_folders_only(spark, data_root, scratch):
+    bars = read_table(spark, os.path.join(data_root, "odd"), "bar_feed").where("product_id in ('BTC-USD', 'ETH-USD')")
+    feature_tables.upsert_into_table(spark, bars, f"{scratch}/offline")
+    stored = spark.read.schema(feature_tables.STORED_SCHEMA).parquet(f"{scratch}/offline")
+    one = stored.where("product_id = 'BTC-USD'").limit(1).select("product_id", "date")
+    files = feature_tables.only_touched(stored, one).select(F.input_file_name()).distinct().collect()
+    assert len(files) == 1

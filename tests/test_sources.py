@@ -3,9 +3,12 @@
 import datetime as dt
 import json
 
+import pytest
+
 from barsmith.operators.trades import split_trades
 from barsmith.plans.ingest import history_backfill_job
 from barsmith.sources import feeds, history, keyed_json
+from barsmith.sources.feeds import json_object
 
 MESSAGES = (
     "seq BIGINT, exchange STRING, product_id STRING, page BIGINT, received_at TIMESTAMP, "
@@ -165,3 +168,11 @@ def test_backfill_keeps_trades_of_two_exchanges_and_survives_a_failed_run(spark,
     spark.createDataFrame([], INDEX).write.parquet(f"{scratch}/lost")
     run(f"{scratch}/lost", one(1, "Kraken", 5, "1.5"), one(3, "Kraken", 4, "0.5"))
     assert stored() == ([("Kraken", 4, 0.5), ("Kraken", 5, 1.5), ("Other", 5, 2.5)], 3)
+
+
+@pytest.mark.parametrize("text, right", [
+    ('{"a": "x"}', True), ("{'a': 'x'}", False), ('{"a": "x"', False), ('{"a": "x"}] more', False), ('{"a": "x"} {"a": "y"}', False), ('{"a": "x"},{"a": "y"}', False), ("", False),
+])
+def test_only_whole_json_objects_are_read(spark, text, right):
+    found = spark.createDataFrame([(text,)], "t STRING").select(json_object("t", "a STRING").alias("m")).first().m
+    assert (found is not None and found.a == "x") == right
