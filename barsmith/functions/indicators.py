@@ -8,7 +8,7 @@ definitions below exactly (they are not the textbook ones in several places):
 * ``log_return_n``: ``ln(c[i] / c[max(0, i-n)])``, NULL when a close involved is not positive.
 * ``momentum_n``: ``c[i] - c[max(0, i-n)]``.
 * ``volatility_n``: sample standard deviation of ``pct_change`` over rows ``max(1, i-n+1)..i``
-  (row 0 never counts), 0 for ``i < 2``.
+  (row 0 never counts), 0 for ``i < 2`` and with fewer than two known values.
 * ``moving_avg_w``: mean close over rows ``max(0, i-w+1)..i``.
 * ``skewness`` / ``kurtosis``: bias-corrected sample skewness and excess kurtosis of
   ``log_return_1`` over the last ``w`` rows; skewness is 0 with fewer than 3 rows or no spread;
@@ -40,7 +40,7 @@ def momentum(w: WindowSpec, i: Column, n: int = 14) -> Column:
 
 def volatility(w: WindowSpec, i: Column, pct: Column, n: int = 14) -> Column:
     sd = F.stddev_samp(F.when(i > 0, pct)).over(w.rowsBetween(1 - n, 0))
-    return F.when(i < 2, F.lit(0.0)).otherwise(sd)
+    return F.when(i < 2, F.lit(0.0)).otherwise(F.coalesce(sd, F.lit(0.0)))
 
 
 def moving_average(w: WindowSpec, i: Column, n: int = 3) -> Column:

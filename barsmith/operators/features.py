@@ -241,3 +241,14 @@ def feature_matrix(offline: DataFrame, keys: list[str] | None = None, **kw) -> D
     extra = [k for k in keys if k != "product_id"]
     feats = add_features(offline, keys, **kw)
     return feats.select(*extra, *FEATURE_MATRIX_COLUMNS).na.drop()
+
+
+def volume_bar_features(bars: DataFrame) -> DataFrame:
+    """Volume bars with every default feature that they can carry.
+
+    They have no tick imbalance, so no average trade size either. Rows holding any NULL (after a price
+    of 0, for example) are dropped at the end, so they still count in their neighbours' windows.
+    """
+    spec = [(name, p) for name, p in DEFAULT_FEATURE_SPEC if name != "average_trade_size"]
+    epochs = {f"{end}_timestamp_unix": F.unix_millis(f"{end}_time") for end in ("start", "end")}
+    return add_features(bars.withColumns(epochs), ["product_id"], spec).na.drop()

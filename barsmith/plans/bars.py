@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from barsmith.operators import imbalance, price_gap, sweep, timebars, volume
+from barsmith.operators import features, imbalance, price_gap, sweep, timebars, volume
 from barsmith.operators.bar_ids import with_bar_ids
 from barsmith.plans import bar_jobs
 from barsmith.operators.trades import attach_thresholds as _attach
@@ -111,6 +111,11 @@ def volume_bar_job(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def volume_bar_features(spark: SparkSession, folder: str) -> DataFrame:
+    """The model feature table over volume bars."""
+    return features.volume_bar_features(volume_bar_job(spark, folder).drop("unique_id"))
+
+
 def time_bars(spark: SparkSession, folder: str) -> DataFrame:
     return timebars.time_bars(valid_with_thresholds(spark, folder, "time")).select(
         *timebars.TIME_BAR_COLUMNS

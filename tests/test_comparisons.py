@@ -12,8 +12,11 @@ from barsmith.operators import feature_tables, labels
 from barsmith.operators.features import add_features
 from barsmith.operators.price_gap import exchange_price_gap
 from barsmith.operators.sweep import FACTORS, threshold_sweep
-from barsmith.plans import models, tables, training
+from barsmith.plans import bars as bar_queries
+from barsmith.plans import ingest, models, tables, training
+from barsmith.plans.reference import reference_sql
 from barsmith.sources.tables import read_table
+from tests.compare import assert_same_rows, duckdb_result
 
 START = dt.datetime(2024, 1, 1)
 TRADES = "seq LONG, product_id STRING, side STRING, price DOUBLE, volume DOUBLE, trade_ts TIMESTAMP, exchange STRING"
@@ -125,3 +128,42 @@ def test_upserts_read_touched_folders_only(spark, data_root, scratch):
     one = stored.where("product_id = 'BTC-USD'").limit(1).select("product_id", "date")
     files = feature_tables.only_touched(stored, one).select(F.input_file_name()).distinct().collect()
     assert len(files) == 1
+
+
+def test_volume_bar_features_match_the_feature_sql(spark, data_root):
+    folder = os.path.join(data_root, "sf0.001")
+    found = bar_queries.volume_bar_features(spark, folder).toPandas()
+    # The SQL of the feature matrix, over volume bars; measures that they lack are set to 1.
+    sql, volume_bars = reference_sql("feature_matrix"), reference_sql("volume_bars")
+    missing = ["tick_imbalance", "ticks", "cumulative_trade_amount", "net_buy_ratio", "bar_formation_time_seconds",
+               "trade_intensity", "max_buy_run", "max_sell_run", "price_volatility", "inter_bar_gap_seconds"]
+    start, end = sql.index("offline AS ("), sql.index("series AS (")
+    epochs = ", ".join(f"(epoch_us({e}_time) // 1000)::BIGINT AS {e}_timestamp_unix" for e in ("start", "end"))
+    offline = f"offline AS (SELECT *, {epochs}, {', '.join(f'1 AS {c}' for c in missing)} FROM ({volume_bars})),\n"
+    sql = sql[:start] + offline + sql[end:]
+    spread = "stddev_samp(CASE WHEN i > 0 THEN pct_change END) OVER (w ROWS 13 PRECEDING)"
+    assert spread in sql
+    want = duckdb_result(sql.replace(spread, f"coalesce({spread}, 0)"), folder)
+    assert len(found) > 50 and "average_trade_size" not in found
+    assert_same_rows(found, want[list(found.columns)], rel=1e-6)
+
+
+@pytest.mark.parametrize("name", ["sf0.001", "odd"])
+def test_feed_latency_matches_sql(spark, data_root, name):
+    folder = os.path.join(data_root, name)
+    sql = f"""
+        WITH live AS (
+            SELECT *, regexp_replace(product_id, '[\\\\/.-]', '', 'g') AS s, (received_at AT TIME ZONE 'UTC')::DATE AS day
+            FROM feed_messages WHERE page IS NULL
+        ), named AS (SELECT *, CASE WHEN s IN ('BTCUSD', 'ETHUSD') THEN s ELSE 'low volume' END AS connection FROM live),
+        trades AS (SELECT seq, trade_ts FROM ({reference_sql("decode_kraken_live")}) UNION ALL SELECT seq, trade_ts FROM ({reference_sql("decode_coinbase_live")})),
+        delays AS (SELECT exchange, connection, day, epoch_us(received_at) - epoch_us(trade_ts) AS d FROM trades JOIN named USING (seq) WHERE trade_ts IS NOT NULL),
+        late AS (SELECT exchange, connection, day, count(*) AS trades, quantile_disc(d, 0.5) / 1e6 AS median_delay_seconds, quantile_disc(d, 0.99) / 1e6 AS p99_delay_seconds FROM delays GROUP BY ALL)
+        SELECT n.exchange, n.connection, n.day, count(*) AS messages, avg(wait_seconds) AS mean_wait_seconds, coalesce(any_value(trades), 0) AS trades,
+            any_value(median_delay_seconds) AS median_delay_seconds, any_value(p99_delay_seconds) AS p99_delay_seconds
+        FROM named n LEFT JOIN late l ON (n.exchange, n.connection, n.day) = (l.exchange, l.connection, l.day) GROUP BY n.exchange, n.connection, n.day"""
+    found, want = ingest.feed_latency(spark, folder).toPandas(), duckdb_result(sql, folder)
+    for table in (found, want):
+        table["day"] = table["day"].astype(str).str[:10]
+    assert len(want) > 3
+    assert_same_rows(found, want)
