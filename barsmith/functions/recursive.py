@@ -15,6 +15,12 @@ from barsmith.session import ship_by_value
 
 ship_by_value(__name__)
 
+def _smoothed(values: np.ndarray, before: float | None, alpha: float) -> np.ndarray:
+    """``y = y + (x - y) * alpha`` along ``values``, from ``before`` or else from the first value."""
+    known = [] if before is None else [before]
+    return pd.Series(np.concatenate((known, values))).ewm(alpha=alpha, adjust=False).mean().to_numpy()[len(known) :]
+
+
 def ema_values(close: np.ndarray, start_index: int, w: int = 10) -> np.ndarray:
     """EMA of a series slice whose first element has series row number ``start_index``.
 
@@ -23,51 +29,23 @@ def ema_values(close: np.ndarray, start_index: int, w: int = 10) -> np.ndarray:
     close: the weight of that guess decays as ``(1 - 2/(w+1))**k`` and is below double precision
     after ``halo_rows`` rows, which is how the chunked evaluation uses it.
     """
-    out = np.empty(len(close))
-    alpha = 2.0 / (w + 1)
-    total = 0.0
-    e = float(close[0]) if len(close) else 0.0
-    for k, c in enumerate(close):
-        i = start_index + k
-        if i < w:
-            total += c
-            e = total / (i + 1)
-        else:
-            e = e + (c - e) * alpha
-        out[k] = e
-    return out
+    warm = min(max(w - start_index, 0), len(close))
+    means = np.cumsum(close[:warm]) / np.arange(1, warm + 1)
+    return np.concatenate((means, _smoothed(close[warm:], means[-1] if warm else None, 2.0 / (w + 1))))
 
 
 def rsi_values(close: np.ndarray, start_index: int, n: int = 14) -> np.ndarray:
     """RSI with 50 for row numbers below ``min(7, n)``, simple means of gains and losses up to
     row ``n`` and Wilder smoothing after it; 0 when gains and losses are both zero."""
-    out = np.empty(len(close))
-    warm = min(7, n)
-    g_sum = l_sum = 0.0
-    g = l_ = 0.0
-    prev = None
-    for k, c in enumerate(close):
-        i = start_index + k
-        gain = loss = 0.0
-        if prev is not None:
-            d = c - prev
-            gain = d if d > 0 else 0.0
-            loss = -d if d < 0 else 0.0
-        prev = c
-        if start_index == 0 and i <= n:
-            if i >= 1:
-                g_sum += gain
-                l_sum += loss
-            if i >= 1:
-                g, l_ = g_sum / i, l_sum / i
-        else:
-            g = (g * (n - 1) + gain) / n
-            l_ = (l_ * (n - 1) + loss) / n
-        if i < warm:
-            out[k] = 50.0
-        else:
-            s = g + l_
-            out[k] = 100.0 * g / s if s != 0 else 0.0
+    change = np.diff(close, prepend=close[:1])
+    first = min(n + 1, len(close)) if start_index == 0 else 0
+    sides = []
+    for side in (np.maximum(change, 0.0), np.maximum(-change, 0.0)):
+        means = np.cumsum(side[:first]) / np.maximum(np.arange(first), 1)
+        sides.append(np.concatenate((means, _smoothed(side[first:], means[-1] if first else None, 1.0 / n))))
+    gain, both = sides[0], sides[0] + sides[1]
+    out = 100.0 * np.divide(gain, both, out=np.zeros(len(close)), where=both != 0)
+    out[: max(min(7, n) - start_index, 0)] = 50.0
     return out
 
 

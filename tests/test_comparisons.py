@@ -8,12 +8,12 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from barsmith.operators import feature_tables, labels
+from barsmith.operators import feature_tables, labels, repair
 from barsmith.operators.features import add_features
 from barsmith.operators.price_gap import exchange_price_gap
 from barsmith.operators.sweep import FACTORS, threshold_sweep
 from barsmith.plans import bars as bar_queries
-from barsmith.plans import ingest, models, tables, training
+from barsmith.plans import ingest, models, streams, tables, training
 from barsmith.plans.reference import reference_sql
 from barsmith.sources.tables import read_table
 from tests.compare import assert_same_rows, duckdb_result
@@ -167,3 +167,14 @@ def test_feed_latency_matches_sql(spark, data_root, name):
         table["day"] = table["day"].astype(str).str[:10]
     assert len(want) > 3
     assert_same_rows(found, want)
+
+
+def test_repairs_turn_live_bars_into_true_ones(spark, data_root):
+    folder = os.path.join(data_root, "odd")
+    changes = streams.late_trade_repair(spark, folder)
+    live, true = (repair.latest_per_start(q(spark, folder)) for q in (streams.stream_imbalance_bars, bar_queries.imbalance_bar_job))
+    fixed = repair.apply_changes(live, changes)
+    rows = lambda df: sorted(map(str, df.select(*repair.KEY, *repair.VALUES).collect()))
+    assert changes.count() > 0 and rows(fixed) == rows(true)
+    assert repair.bar_changes(fixed, true).count() == 0
+    assert {r.change for r in changes.where("end_time is null").collect()} <= {"delete"}
