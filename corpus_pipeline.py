@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barsmith.llm.decontamination import without_benchmark
-from barsmith.llm.language import identify_language
+from barsmith.llm.language import UNKNOWN, identify_language
 from barsmith.llm.packing import pack
 from barsmith.llm.quality import quality_rules
 from barsmith.llm.queries import tokenizer_file
@@ -19,8 +19,13 @@ from barsmith.llm.staging import stage
 
 
 def language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents whose language no model is sure of."""
-    return identify_language(docs, F.lit(True)).where("lang_kept").select(docs.columns)
+    """Drop documents whose language no model is sure of; the others get the language found.
+
+    Texts without a letter go too. If no document has a language to learn from, all others stay as they are.
+    """
+    kept = identify_language(docs, F.lit(True)).where("lang_kept")
+    found = F.when(F.col("lang_pred") != UNKNOWN, F.col("lang_pred")).otherwise(F.col("lang"))
+    return kept.withColumn("lang", found).select(docs.columns)
 
 
 def quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
