@@ -7,7 +7,6 @@ import math
 import os
 import random
 import re
-import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
