@@ -7,6 +7,7 @@ import math
 import os
 import random
 import re
+import time
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -24,7 +25,7 @@ from barsmith.llm.quality import quality_rules
 from barsmith.llm.records import frame, read_records, unframe, write_records
 from barsmith.llm.simhash import near_duplicates
 from barsmith.llm.toxicity import score_toxicity
-from barsmith.llm.wrappers import extract_pages
+from barsmith.llm.wrappers import extract_pages, parse
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_words string, score string"
 WORDS = "river stone light garden window letter summer number table music engine paper silver market".split()
@@ -321,6 +322,31 @@ def test_page_template_is_told_by_its_texts(spark):
     assert found == {k: f"Other words of page {k} go here" if k % 50 == 0 else f"Title {k}\nPart {k}\nWords of story {k} go here" for k in range(200)}
 
 
+@pytest.mark.parametrize("page, text", [
+    # A head that the body ends, as its end tag may be left out.
+    ("<html><head><title>t</title><body><p>Words of story {0} go here</p>", "Words of story {0} go here"),
+    ("<article><h1>Day {0}</h1><p>Short {0}.</article><footer>Imprint {0} of our house with all its many rooms and names</footer>", "Day {0}\nShort {0}."),
+    # Adverts and comments vary as the article does.
+    ("<article><header><h1>Title {0}</h1></header><p>Words of story {0} go here</p><div class=ad>Buy {0}</div><section class=comments><p>Nice {0}</p></section></article>", "Title {0}\nWords of story {0} go here"),
+    # A heading that all pages share, one without a section, and a notice.
+    ("<article><h2>Introduction</h2><p>Words of story {0} go here</p><div class=x>We changed our terms</div><h2>Contact</h2></article>", "Introduction\nWords of story {0} go here"),
+])
+@pytest.mark.parametrize("pages", [1, 8])
+def test_main_text_of_common_layouts(spark, page, text, pages):
+    if pages == 1 and "terms" in page:
+        pytest.skip("one page can't tell its template")
+    made = [(k, "http://a.example/x", page.format(k)) for k in range(pages)]
+    found = {r.page_id: r.text for r in extract_pages(spark.createDataFrame(made, "page_id long, url string, html string")).collect()}
+    assert found == {k: text.format(k) for k in range(pages)}
+
+
+def test_time_to_parse_unclosed_tags_grows_with_the_page():
+    for html in ("<b>" * 50000 + "x", "<b>" * 50000 + "</i>" * 50000, "<p><div>" + "<b>" * 50000 + "<hr>" * 50000):
+        start = time.process_time()
+        parse(html)
+        assert time.process_time() - start < 10
+
+
 def test_licences_by_whole_text_and_line(spark):
     mit = KNOWN_TEXTS[0][1]
     made = [(1, "Copyright (c) 2020 Some Body\n\n" + mit.upper().replace("SUBLICENSE", "SUBLICENCE")), (2, "text\nLicensed under CC BY 4.0\nmore"), (3, None), (4, mit + " and more"), (5, "")]
