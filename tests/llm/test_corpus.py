@@ -19,7 +19,7 @@ from barsmith.llm import class_model, simhash
 from barsmith.llm.components import components
 from barsmith.llm.decontamination import contamination, without_benchmark
 from barsmith.llm.language import identify_language
-from barsmith.llm.licences import KNOWN_TEXTS, known_licences, scan_licences
+from barsmith.llm.licences import known_licences, licence_texts, scan_licences
 from barsmith.llm.packing import Queues, pack
 from barsmith.llm.quality import quality_rules
 from barsmith.llm.records import frame, read_records, unframe, write_records
@@ -348,12 +348,30 @@ def test_time_to_parse_unclosed_tags_grows_with_the_page():
 
 
 def test_licences_by_whole_text_and_line(spark):
-    mit = KNOWN_TEXTS[0][1]
+    mit = licence_texts()["MIT"]
     made = [(1, "Copyright (c) 2020 Some Body\n\n" + mit.upper().replace("SUBLICENSE", "SUBLICENCE")), (2, "text\nLicensed under CC BY 4.0\nmore"), (3, None), (4, mit + " and more"), (5, "")]
     found = {r.doc_id: (r.license, r.notices) for r in scan_licences(spark.createDataFrame(made, "doc_id long, text string"), known_licences(spark)).collect()}
     assert found == {1: ("MIT", []), 2: (None, ["CC-BY-4.0"]), 3: (None, []), 4: (None, []), 5: (None, [])}
 
 
+def test_every_known_licence_is_found_however_its_copy_is_set(spark):
+    known = licence_texts()
+    assert {"Apache-2.0", "BSD-2-Clause", "BSD-3-Clause", "GPL-2.0", "GPL-3.0", "LGPL-2.1", "LGPL-3.0", "MPL-2.0"} <= set(known)
+    made = []
+    for name, text in known.items():
+        made.append((name, "Copyright 2019 Some Body. All rights reserved.\n\n" + text))
+        made.append((name, "\n".join(f" *  {line}" for line in text.replace("https:", "http:").upper().splitlines())))
+        made.append((None, text + "\nand one more condition"))
+        made.append((None, text[: len(text) // 2]))
+    owned = known["BSD-3-Clause"].replace("the copyright holder nor", "Some House, Inc. nor").replace("THE COPYRIGHT HOLDERS AND CONTRIBUTORS", "SOME HOUSE")
+    made += [("BSD-3-Clause", "New BSD License\n\n" + owned.replace("1. ", "* ").replace("2. ", "* ").replace("3. ", "* "))]
+    made += [("Apache-2.0", known["Apache-2.0"].split("APPENDIX")[0])]
+    docs = spark.createDataFrame([(k, text) for k, (_, text) in enumerate(made)] * 2, "doc_id long, text string")
+    found = scan_licences(docs, known_licences(spark)).collect()
+    assert len(found) == 2 * len(made)
+    assert [(r.doc_id, r.license) for r in found if r.license != made[r.doc_id][0]] == []
+
+
 def test_empty_tables(spark, docs, tokenizer, tmp_path):
     none = docs.limit(0)
     path = f"file://{tmp_path}/none"
