@@ -4,8 +4,11 @@ Each word belongs to one class. A word's probability is that of its class after
 it, times that of the word within its class. Exchange clustering finds the classes: words move,
 one by one, to the class that raises the likelihood of the corpus most, until few still move.
 
-* Words that make up at least ``CLASS_SHARE`` of the corpus are clustered. Other words share one
-  class, in which a discount leaves mass for unseen words. A text's end is a class of its own.
+* The most frequent words, with at least ``CORE_SHARE`` of the corpus, are exchanged one by one. Then
+  all words with ``MIN_COUNT`` occurrences and ``SENT_SHARE`` of the corpus find their classes in Spark,
+  each by the classes of its neighbours. These words make up over nine tenths of usual texts.
+* Other words share one class, in which a discount leaves mass for unseen words. A text's end is a
+  class of its own.
 * Counts cover every word of the corpus, however rare. Those of words with at least
   ``SENT_SHARE`` of the corpus go to all tasks; the texts' rarer words are joined to the counts.
 """
@@ -21,19 +24,30 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from barsmith.llm.counts import count_keys, find, lower_words, sorted_arrays
+from barsmith.llm.counts import count_keys, find, lower_words, partial_counts, sorted_arrays
 from barsmith.llm.staging import stage
 from barsmith.llm.words import text_blocks
 
-CLASS_SHARE = 1e-4
-SENT_SHARE = 2.0**-20
+CORE_SHARE = 1e-4
+#: At most four million words can have this share, so their table may be sent to all tasks.
+SENT_SHARE = 2.0**-22
+MIN_COUNT = 5
+#: Pairs of frequent words with at least this share take part in their exchange.
+PAIR_SHARE = 2.0**-20
 CLASSES = 64
+#: Sweeps over the most frequent words, and over all others.
 SWEEPS = 10
+WIDE_SWEEPS = 2
 _BITS = 20
 #: Class counts that the classes' overall shares are worth in a transition.
 _PRIOR = 10.0
 
 
+def _weight(x: np.ndarray) -> np.ndarray:
+    """What a count adds to the log likelihood of the corpus."""
+    return x * np.log(np.maximum(x, 1.0))
+
+
 def exchange(first: np.ndarray, second: np.ndarray, n: np.ndarray, words: int, classes: int = CLASSES, sweeps: int = SWEEPS) -> np.ndarray:
     """The class of each word, from counts of word pairs.
 
@@ -46,10 +60,7 @@ def exchange(first: np.ndarray, second: np.ndarray, n: np.ndarray, words: int, c
     cut_a, cut_b = np.searchsorted(first[after], np.arange(words + 1)), np.searchsorted(second[before], np.arange(words + 1))
     pairs = np.zeros((total, total))
     np.add.at(pairs, (of[first], of[second]), n)
-
-    def f(x: np.ndarray) -> np.ndarray:
-        return x * np.log(np.maximum(x, 1.0))
-
+    f = _weight
     free = np.arange(2, total)
     for _ in range(sweeps):
         moved = 0
@@ -81,6 +92,97 @@ def exchange(first: np.ndarray, second: np.ndarray, n: np.ndarray, words: int, c
     return of
 
 
+def best_classes(pairs: np.ndarray, of: np.ndarray, near: np.ndarray, n: np.ndarray, cuts: np.ndarray) -> np.ndarray:
+    """The class in which each word raises the likelihood most while all others stay.
+
+    ``pairs`` counts classes after one another and ``of`` has the words' present classes. From
+    ``cuts[k]`` on, ``near`` has the classes next to word k, plus 128 for those after it, each once with
+    its count ``n``.
+    """
+    word = np.repeat(np.arange(len(of)), np.diff(cuts))
+    after = near >> 7
+
+    def gain(counts: np.ndarray, more: np.ndarray, own: np.ndarray) -> np.ndarray:
+        """What ``more`` adds to the counts (rows) of each free class, the word itself taken out before."""
+        counts = counts.copy()
+        there = np.flatnonzero(own >= 2)
+        counts[there, own[there] - 2] -= more[there]
+        counts = np.maximum(counts, 0.0)
+        return _weight(counts + more[:, None]) - _weight(counts)
+
+    sides = np.stack([pairs, pairs.T])
+    total = np.add.reduceat(gain(sides[after, near & 127][:, 2:], n, of[word]), cuts[:-1])
+    for side, sizes in enumerate((pairs.sum(axis=0), pairs.sum(axis=1))):
+        times = np.bincount(word, np.where(after == side, n, 0.0), minlength=len(of))
+        total -= gain(np.tile(sizes[2:], (len(of), 1)), times, of)
+    # Any word would fit best into a class of its own, but all would move there at once.
+    total[:, pairs.sum(axis=0)[2:] == 0] = -np.inf
+    return 2 + total.argmax(axis=1)
+
+
+def _line(words: np.ndarray, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Places of the texts' words in ``words``, -1 for others, and -2 before, between and after texts."""
+    hashes, owners = lower_words(data, offsets)
+    at, there = find(words, hashes)
+    line = np.full(len(hashes) + len(offsets), -2)
+    line[np.arange(len(hashes)) + owners + 1] = np.where(there, at, -1)
+    return line
+
+
+def _with_edges(classes: np.ndarray) -> np.ndarray:
+    """Classes by place in a line: the last two are those of edges and of words not sent."""
+    return np.append(classes, [1, 0])
+
+
+def class_pairs(docs: DataFrame, words: np.ndarray, classes: np.ndarray) -> np.ndarray:
+    """How often each class follows each other in the texts."""
+    sent = docs.sparkSession.sparkContext.broadcast((words, _with_edges(classes)))
+
+    def keys(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        of = sent.value[1][_line(sent.value[0], data, offsets)]
+        return (of[:-1] << 7 | of[1:]).astype(np.uint64)
+
+    found = np.zeros((CLASSES + 2, CLASSES + 2))
+    for row in count_keys(docs, keys).collect():
+        found[row["key"] >> 7, row["key"] & 127] = row["n"]
+    sent.unpersist()
+    return found
+
+
+def join_classes(docs: DataFrame, words: np.ndarray, classes: np.ndarray, joining: np.ndarray) -> np.ndarray:
+    """The classes after all ``joining`` words (a mask) have moved to their best ones at once."""
+    pairs = class_pairs(docs, words, classes)
+    sent = docs.sparkSession.sparkContext.broadcast((words, _with_edges(classes), np.append(joining, [False, False])))
+
+    def keys(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        line = _line(sent.value[0], data, offsets)
+        of, at = sent.value[1][line], np.flatnonzero(sent.value[2][line])
+        return np.concatenate((line[at] << 8 | of[at - 1], line[at] << 8 | 128 | of[at + 1])).astype(np.uint64)
+
+    def move(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            # A word has up to two entries for each class, and an entry a value for each class.
+            for first in range(0, len(batch), 256):
+                part = batch.slice(first, 256)
+                word, near = part.column(0).to_numpy(), part.column(1)
+                cuts = near.offsets.to_numpy() - near.offsets[0].as_py()
+                entries = near.flatten()
+                best = best_classes(pairs, sent.value[1][word], entries.field("near").to_numpy(), entries.field("n").to_numpy().astype(float), cuts)
+                yield pa.RecordBatch.from_arrays([part.column(0), pa.array(best)], names=["word", "class"])
+
+    # Tasks have added up their own counts, and no joining word is frequent, so words may be kept together.
+    near = (
+        partial_counts(docs, keys).select(F.shiftright("key", 8).alias("word"), F.col("key").bitwiseAND(255).alias("near"), "n")
+        .repartition("word").groupBy("word", "near").agg(F.sum("n").alias("n"))
+        .groupBy("word").agg(F.collect_list(F.struct("near", "n")).alias("all"))
+    )
+    moved = near.mapInArrow(move, "word long, class long").toArrow()
+    classes = classes.copy()
+    classes[moved["word"].to_numpy()] = moved["class"].to_numpy()
+    sent.unpersist()
+    return classes
+
+
 @dataclass
 class ClassModel:
     """``words`` are sorted hashes with their ``counts`` and ``classes``. ``steps`` are log10
@@ -109,46 +211,35 @@ def fit_classes(docs: DataFrame) -> tuple[ClassModel, DataFrame]:
     n, types = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     tokens = n + texts
     words, seen = sorted_arrays(counts.where(F.col("n") >= SENT_SHARE * tokens))
-    listed = np.flatnonzero(seen >= CLASS_SHARE * tokens)
-    vocabulary = words[listed]
+    core = np.flatnonzero(seen >= max(CORE_SHARE * tokens, MIN_COUNT))
+    vocabulary = words[core]
     edge = len(vocabulary) + 1
     sent = docs.sparkSession.sparkContext.broadcast(vocabulary)
 
     def pairs(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-        hashes, owners = lower_words(data, offsets)
-        at, there = find(sent.value, hashes)
-        line = np.full(len(hashes) + len(offsets), len(sent.value) + 1, np.uint64)
-        line[np.arange(len(hashes)) + owners + 1] = np.where(there, at + 1, 0)
+        line = _line(sent.value, data, offsets)
+        line = np.where(line == -2, len(sent.value) + 1, line + 1).astype(np.uint64)
         return line[:-1] << np.uint64(_BITS) | line[1:]
 
-    table = stage(count_keys(docs, pairs), "pair-counts")
-    keys, m = sorted_arrays(table.where(F.col("n") >= SENT_SHARE * tokens))
+    keys, m = sorted_arrays(count_keys(docs, pairs).where(F.col("n") >= PAIR_SHARE * tokens))
+    sent.unpersist()
     first, second = (keys >> np.uint64(_BITS)).astype(np.int64), (keys & np.uint64((1 << _BITS) - 1)).astype(np.int64)
-    of = exchange(first, second, m.astype(float), edge + 1)
-
-    # Transitions count all pairs, also those too rare to take part in the clustering.
-    spark = docs.sparkSession
-    names = spark.createDataFrame([(k, int(c)) for k, c in enumerate(of)], "word long, class int")
-    by_class = (
-        table.withColumns({"a": F.shiftright("key", _BITS), "b": F.col("key").bitwiseAND((1 << _BITS) - 1)})
-        .join(names.withColumnsRenamed({"word": "a", "class": "from"}), "a")
-        .join(names.withColumnsRenamed({"word": "b", "class": "to"}), "b")
-        .groupBy("from", "to").agg(F.sum("n").alias("n")).collect()
-    )
-    steps = np.zeros((CLASSES + 2, CLASSES + 2))
-    for row in by_class:
-        steps[row["from"], row["to"]] = row["n"]
+    classes = np.zeros(len(words), np.int64)
+    classes[core] = exchange(first, second, m.astype(float), edge + 1)[1:-1]
+    joining = (seen >= MIN_COUNT) & (classes == 0)
+    if len(core) and joining.any():
+        for _ in range(WIDE_SWEEPS):
+            classes = join_classes(docs, words, classes, joining)
+
+    steps = class_pairs(docs, words, classes)
     sizes = steps.sum(axis=0)
     shares = (sizes + 0.5) / (sizes + 0.5).sum()
     steps = np.log10((steps + _PRIOR * shares) / (steps.sum(axis=1, keepdims=True) + _PRIOR))
 
     once = {r["n"]: r["m"] for r in counts.where("n <= 2").groupBy("n").agg(F.count("*").alias("m")).collect()}
     discount = min(max(once.get(1, 0) / max(once.get(1, 0) + 2 * once.get(2, 0), 1), 0.1), 0.9)
-    rare = types - len(vocabulary)
+    rare = types - int((classes > 0).sum())
     unseen = np.log10(discount * rare / sizes[0]) if rare else 0.0
-    classes = np.zeros(len(words), np.int64)
-    classes[listed] = of[1:-1]
-    sent.unpersist()
     return ClassModel(words, seen, classes, steps, sizes, tokens, types + 1, texts, discount, float(unseen)), counts
 
 

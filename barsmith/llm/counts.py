@@ -55,8 +55,8 @@ def tally(parts: Iterator[np.ndarray], most: int = HELD_KEYS) -> Iterator[pa.Rec
         yield from out(*merged())
 
 
-def count_keys(docs: DataFrame, keys: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> DataFrame:
-    """How often each 64-bit key occurs in the texts: rows (key, n).
+def partial_counts(docs: DataFrame, keys: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> DataFrame:
+    """How often each 64-bit key occurs in a task's texts: rows (key, n), some for each task.
 
     ``docs`` has one column, the text. ``keys`` returns the keys of a block of texts.
     """
@@ -64,7 +64,12 @@ def count_keys(docs: DataFrame, keys: Callable[[np.ndarray, np.ndarray], np.ndar
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return tally(keys(data, offsets) for batch in batches for _, _, data, offsets in text_blocks(batch.column(0)))
 
-    return docs.mapInArrow(run, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
+    return docs.mapInArrow(run, "key long, n long")
+
+
+def count_keys(docs: DataFrame, keys: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> DataFrame:
+    """How often each key occurs in all texts: rows (key, n), from the same arguments."""
+    return partial_counts(docs, keys).groupBy("key").agg(F.sum("n").alias("n"))
 
 
 def sorted_arrays(counts: DataFrame) -> tuple[np.ndarray, np.ndarray]:

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from barsmith.llm import class_model, simhash
 from barsmith.llm.components import components
+from barsmith.llm.counts import lower_words
 from barsmith.llm.decontamination import contamination, without_benchmark
 from barsmith.llm.language import identify_language
 from barsmith.llm.licences import known_licences, licence_texts, scan_licences
@@ -248,6 +249,59 @@ def test_base_scores_match_brute_force(docs, rows, share, monkeypatch):
     assert all(np.isfinite(r.score) and r.score < 0 for r in found)
 
 
+@pytest.fixture(scope="module")
+def sentences():
+    """Texts of three kinds of words in turn. A few words of each kind are frequent."""
+    draw = random.Random(6)
+    kinds = [[f"{kind}{k}" for k in range(60)] for kind in "abc"]
+    often = [4000] * 4 + [60] * 56
+    return [" ".join(draw.choices(kinds[k % 3], often)[0] for k in range(draw.randint(6, 30))) for _ in range(3000)]
+
+
+def test_rarer_words_join_the_classes_of_their_kind(spark, sentences, monkeypatch):
+    monkeypatch.setattr(class_model, "CORE_SHARE", 0.01)
+    counts = Counter(w for t in sentences for w in t.split())
+    model, _ = class_model.fit_classes(spark.createDataFrame([(t,) for t in sentences], "text string"))
+    places = {w: int(np.searchsorted(model.words, lower_words(*flat(w))[0][0])) for w in counts}
+    of = {w: model.classes[k] for w, k in places.items()}
+    assert sum(n >= 0.01 * sum(counts.values()) for n in counts.values()) <= 12
+    assert all((of[w] > 1) == (n >= class_model.MIN_COUNT) for w, n in counts.items())
+    kinds = defaultdict(Counter)
+    for w, k in of.items():
+        kinds[k][w[0]] += 1
+    assert sum(max(c.values()) for k, c in kinds.items() if k) > 0.95 * sum(sum(c.values()) for k, c in kinds.items() if k)
+
+
+def flat(text):
+    data = np.frombuffer(text.encode(), np.uint8)
+    return data, np.array([0, len(data)])
+
+
+def test_class_scores_match_brute_force(spark, sentences):
+    texts = sentences[:200] + ["", "a0 never b1", "seen once only"]
+    docs = spark.createDataFrame([(t,) for t in texts], "text string")
+    model, _ = class_model.fit_classes(docs)
+    counts = Counter(w for t in texts for w in t.split())
+    of = {w: int(model.classes[np.searchsorted(model.words, lower_words(*flat(w))[0][0])]) for w in counts}
+    lines = [[1, *[of[w] for w in t.split()], 1] for t in texts]
+    pairs = Counter(p for line in lines for p in zip(line, line[1:]))
+    # One edge between two texts ends the one and begins the other.
+    before, sizes = Counter(), Counter()
+    for (a, b), n in pairs.items():
+        before[a] += n
+        sizes[b] += n
+    every = sum(sizes.values()) + 0.5 * (class_model.CLASSES + 2)
+
+    def chance(a, b):
+        return (pairs[a, b] + 10 * (sizes[b] + 0.5) / every) / (before[a] + 10)
+
+    found = {r.text: r.score for r in class_model.class_scores(docs.withColumn("all", F.col("text")), F.lit(True), "all").collect()}
+    for t, line in zip(texts, lines):
+        want = sum(math.log10(chance(a, b)) for a, b in zip(line, line[1:]))
+        want += sum(math.log10((counts[w] - (0 if of[w] else model.discount)) / sizes[of[w]]) for w in t.split())
+        assert found[t] == pytest.approx(want)
+
+
 def test_language_of_held_out_texts(spark):
     draw = random.Random(2)
     parts = {"xa": ["ka", "lo", "mi", "ru"], "xb": ["sch", "ent", "ung", "ver"], "xc": ["ção", "ñe", "qui", "ll"]}
