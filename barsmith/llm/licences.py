@@ -86,9 +86,11 @@ def canonical(text: Column) -> Column:
     words = F.split(F.trim(text), " ")
     standard = F.create_map(*[F.lit(x) for pair in SPELLINGS.items() for x in pair])
     text = F.array_join(F.transform(words, lambda w: F.coalesce(standard[w], w)), " ")
+    plain = text
     for pattern, phrase in PHRASES.items():
         text = F.regexp_replace(text, pattern, phrase)
-    return text
+    # Licences with such phrases speak of warranties; most other texts need no search for them.
+    return F.when(plain.contains("warrant"), text).otherwise(plain)
 
 
 def digest(text: Column) -> Column:
