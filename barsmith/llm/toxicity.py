@@ -126,14 +126,16 @@ def score_toxicity(
     """``docs`` with ``toxicity``, the probability that a text is toxic.
 
     ``labels`` holds 0 or 1 for some keys; the machine learns from about ``sample`` of them, drawn
-    by a hash of the text, where ``learn`` holds. A null or empty text gets the score of a text
+    by a hash of the text, where ``learn`` holds; copies of a text count once. A null or empty text gets the score of a text
     without known terms. Without labels every score is low and equal. Repeated rows get equal
     results; an empty table gives an empty one. A column named ``toxicity`` is replaced.
     """
     marks = labels.where(F.col(label).isin(0, 1)).groupBy(key).agg(F.max(label).alias("_label"))
     known = docs.where(learn).select(key, F.col(text).cast("string").alias("_text")).join(marks, key).where(F.col("_text").isNotNull())
     share = sample / max(marks.count(), 1)
-    drawn = known.where(F.pmod(F.xxhash64("_text"), F.lit(1 << 20)) < share * (1 << 20)).select("_text", "_label").toArrow()
+    drawn = known.where(F.pmod(F.xxhash64("_text"), F.lit(1 << 20)) < share * (1 << 20))
+    # Copies of a text are drawn together, so one stands for all, toxic if any of them is.
+    drawn = drawn.groupBy("_text").agg(F.max("_label").alias("_label")).orderBy("_text").toArrow()
     column = pa.chunked_array(drawn["_text"].chunks, pa.string()).combine_chunks()
     machine = docs.sparkSession.sparkContext.broadcast(fit_machine(column, drawn["_label"].to_numpy().astype(float)))
 

@@ -15,7 +15,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-from barsmith.llm import class_model, simhash
+from barsmith.llm import class_model, simhash, toxicity
 from barsmith.llm.components import components
 from barsmith.llm.counts import lower_words
 from barsmith.llm.decontamination import contamination, without_benchmark
@@ -351,6 +351,18 @@ def test_toxicity_of_a_pair_with_a_neutral_word(spark):
     assert np.mean([(found[k] >= 0.5) == bool(toxic) for k, _, toxic in made if k >= 1200]) > 0.95
 
 
+def test_copies_of_a_labelled_text_are_learnt_once(spark, monkeypatch):
+    # Made up for this test: three texts, two of them in hundreds of copies, one with labels that differ.
+    texts = ["you are a fool", "the river is calm", "stone and light"]
+    made = [(k, texts[k % 2] if k else texts[2]) for k in range(600)]
+    labels = spark.createDataFrame([(k, int(k % 4 == 0)) for k, _ in made], "doc_id long, toxic int")
+    seen = []
+    learn = toxicity.fit_machine
+    monkeypatch.setattr(toxicity, "fit_machine", lambda column, marks: seen.extend(zip(column.to_pylist(), marks)) or learn(column, marks))
+    found = score_toxicity(spark.createDataFrame(made, "doc_id long, text string"), labels, F.lit(True))
+    assert found.count() == 600 and sorted(seen) == [(texts[2], 1.0), (texts[1], 0.0), (texts[0], 1.0)]
+
+
 def test_main_text_of_pages(spark):
     page = "<html><head><title>t</title></head><body><ul class='menu'><li>Home<li>About</ul><div>Welcome to our site</div><div id=main><p>{}<p>Caf&eacute; &amp;\n more {}</div><div class='comments'>nice {}</div><script>x<y</script>"
     made = [(k, "http://a.example/x", page.format(f"First words of story {k} go here", k, k)) for k in range(8)]
