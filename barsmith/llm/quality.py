@@ -10,6 +10,9 @@ corpus. Its tables stay in Spark.
 * A text's log probability is a sum of one value for each of its words, pairs and triples. Values
   of sequences with at least ``SENT_SHARE`` of the corpus go to all tasks; the texts' rarer ones are
   joined to the table.
+* Nearly every triple of a corpus is a different one, so all of them take several times the texts' space.
+  They are counted and looked up in ``PARTS`` parts, one after the other, and only what the model keeps of a
+  part stays on disk. Triples with the same middle word are in one part: so are their pairs and contexts.
 * A language's band lies ``FENCE`` interquartile ranges beyond the quartiles of the log
   perplexity of its texts that pass the base rules. Texts without a language form a group. The
   mean of few words varies more, so the band of a text under ``STEADY_WORDS`` words is wider by
@@ -18,8 +21,9 @@ corpus. Its tables stay in Spark.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -27,10 +31,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barsmith.llm.counts import find, lower_words
-from barsmith.llm.staging import add_columns, stage
+from barsmith.llm.staging import add_columns, passing_shuffles, stage, stage_for_now
 from barsmith.llm.words import LOWER, NEW_LINE, WHITE_SPACE, mix, run_hashes, span_hashes, spans, text_blocks
 
 SENT_SHARE = 2.0**-20
+#: A power of two. Each part reads all texts again; texts of fewer than ``WHOLE_BYTES`` are not worth that.
+PARTS = 4
+WHOLE_BYTES = 1 << 25
 MIN_COUNT = 2
 FENCE = 3.0
 STEADY_WORDS = 100
@@ -52,19 +59,25 @@ _SYMBOLS[list(b"#*$%&|<>")] = True
 @dataclass
 class KneserNey:
     """``keys`` are sorted hashes of frequent sequences with their ``values``; ``sieve`` has a bit
-    for each of the others. ``rare`` is the log10 probability of a word without any value."""
+    for each sequence in the table. ``rare`` is the log10 probability of a word without any value.
+
+    A sequence has a value as such and one as the context of others. Either may be in the table, or both.
+    """
 
     keys: np.ndarray
     values: np.ndarray
     sieve: np.ndarray
     rare: float
 
-    def split(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Values of the keys, zero if not sent, and which keys are to be looked up in the table."""
+    def sent(self, keys: np.ndarray) -> np.ndarray:
+        """Values of the keys, zero if not sent."""
         at, there = find(self.keys, keys)
-        values = np.where(there, self.values[at], 0.0) if len(self.keys) else np.zeros(len(keys))
+        return np.where(there, self.values[at], 0.0) if len(self.keys) else np.zeros(len(keys))
+
+    def listed(self, keys: np.ndarray) -> np.ndarray:
+        """Which keys are to be looked up in the table."""
         bit = keys >> np.uint64(64 - _SIEVE)
-        return values, ~there & (self.sieve[(bit >> np.uint64(6)).astype(np.int64)] >> (bit & np.uint64(63)) & np.uint64(1) == 1)
+        return self.sieve[(bit >> np.uint64(6)).astype(np.int64)] >> (bit & np.uint64(63)) & np.uint64(1) == 1
 
 
 def _turned(x: np.ndarray) -> np.ndarray:
@@ -89,105 +102,166 @@ def _lines(hashes: np.ndarray, owners: np.ndarray, texts: int) -> tuple[np.ndarr
     return line, place, np.repeat(np.arange(texts), sizes - 2)
 
 
-def _triples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _in_part(hashes: np.ndarray, part: int, parts: int) -> np.ndarray:
+    return hashes & np.uint64(parts - 1) == np.uint64(part)
+
+
+def _triples(part: int, parts: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """Distinct word triples of each block with the texts that have them (n) and their places (m)."""
-    for batch in batches:
-        for _, _, data, offsets in text_blocks(batch.column(0)):
-            line, place, owners = _lines(*lower_words(data, offsets), len(offsets) - 1)
-            keys = _turned(_turned(line[place - 2]) ^ line[place - 1]) ^ line[place]
-            # Stable, so that the places of one text stand together.
-            order = np.argsort(keys, kind="stable")
-            keys, owners, place = keys[order], owners[order], place[order]
-            new = np.concatenate(([True], keys[1:] != keys[:-1]))
-            first = np.flatnonzero(new)
-            new[1:] |= owners[1:] != owners[:-1]
-            at = place[first]
-            columns = [line[at - 2].view(np.int64), line[at - 1].view(np.int64), line[at].view(np.int64),
-                       np.add.reduceat(new.astype(np.int64), first), np.diff(np.append(first, len(keys)))]
-            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["a", "b", "c", "n", "m"])
-
-
-def _rest(table: DataFrame) -> tuple[Column, float]:
-    """Counts less their discounts: for one, two, and three or more, from how many have each count.
-    Also what remains of a count of one."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for _, _, data, offsets in text_blocks(batch.column(0)):
+                line, place, owners = _lines(*lower_words(data, offsets), len(offsets) - 1)
+                own = _in_part(line[place - 1], part, parts)
+                place, owners = place[own], owners[own]
+                if not len(place):
+                    continue
+                keys = _turned(_turned(line[place - 2]) ^ line[place - 1]) ^ line[place]
+                # Stable, so that the places of one text stand together.
+                order = np.argsort(keys, kind="stable")
+                keys, owners, place = keys[order], owners[order], place[order]
+                new = np.concatenate(([True], keys[1:] != keys[:-1]))
+                first = np.flatnonzero(new)
+                new[1:] |= owners[1:] != owners[:-1]
+                at = place[first]
+                columns = [line[at - 2].view(np.int64), line[at - 1].view(np.int64), line[at].view(np.int64),
+                           np.add.reduceat(new.astype(np.int64), first), np.diff(np.append(first, len(keys)))]
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["a", "b", "c", "n", "m"])
+
+    return run
+
+
+def _how_many(table: DataFrame) -> np.ndarray:
+    """How many rows have a count of 0 to 4."""
     of = {r["n"]: r["k"] for r in table.where("n <= 4").groupBy("n").agg(F.count("*").alias("k")).collect()}
-    n = [of.get(k, 0) for k in range(5)]
+    return np.array([of.get(k, 0) for k in range(5)])
+
+
+def _discounts(how_many: np.ndarray) -> list[float]:
+    """What is taken off a count of one, two, and three or more, from how many have each count."""
+    n = [int(k) for k in how_many]
     y = n[1] / (n[1] + 2 * n[2]) if n[1] else 0.5
-    off = [min(max(k - (k + 1) * y * n[k + 1] / n[k], 0.1), k - 0.05) if n[k] else 0.5 * k for k in (1, 2, 3)]
-    return F.col("n") - F.when(F.col("n") == 1, off[0]).when(F.col("n") == 2, off[1]).otherwise(off[2]), 1 - off[0]
+    return [min(max(k - (k + 1) * y * n[k + 1] / n[k], 0.1), k - 0.05) if n[k] else 0.5 * k for k in (1, 2, 3)]
 
 
-def fit_kneser_ney(docs: DataFrame, min_count: int = MIN_COUNT) -> tuple[KneserNey, DataFrame]:
-    """The model of the texts of ``docs`` (its only column), and the table (key, value) of the
-    sequences too rare to be sent to all tasks."""
-    spark = docs.sparkSession
-    begin = int(np.uint64(_BEGIN).view(np.int64))
-    three = docs.mapInArrow(_triples, "a long, b long, c long, n long, m long")
-    three = stage(three.groupBy("a", "b", "c").agg(F.sum("n").alias("n"), F.sum("m").alias("m")), "triples")
-    # Below the triples, a count is the number of different words seen before. Nothing differs
-    # before a text's first word, so there texts count.
-    before = F.when(F.col("b") == begin, F.sum("n")).otherwise(F.count("*"))
-    two = stage(three.groupBy("b", "c").agg(before.alias("n"), F.sum("m").alias("m")), "pairs")
-    one = stage(two.groupBy(F.col("c").alias("w")).agg(F.count("*").alias("n"), F.sum("m").alias("m")), "words")
+def _rest(off: list[float]) -> Column:
+    return F.col("n") - F.when(F.col("n") == 1, off[0]).when(F.col("n") == 2, off[1]).otherwise(off[2])
 
-    rest, single = _rest(one)
-    total, types, kept, tokens = one.agg(*[F.coalesce(x, F.lit(0)) for x in (F.sum("n"), F.count("*"), F.sum(rest), F.sum("m"))]).first()
-    even = (total - kept + 1) / (total + 1) / (types + 1)
-    rare = single / (total + 1) + even
-    listed = F.col("n") >= min_count
 
-    def left(table: DataFrame, rest: Column, *context: str) -> DataFrame:
-        """How often each context was seen, and the mass it leaves to the shorter one."""
-        sums = table.groupBy(*context).agg(F.sum("n").alias("seen"), F.sum(F.when(listed, rest).otherwise(0.0)).alias("used"), F.sum("m").alias("times"))
-        return sums.where("used > 0").select(*context, "seen", (1 - F.col("used") / F.col("seen")).alias("left"), "times")
-
-    rest_two, _ = _rest(two)
-    rest_three, _ = _rest(three)
-    words = one.select("w", F.when(listed, rest / (total + 1) + even).otherwise(rare).alias("p"), "m")
-    after_one = stage(left(two, rest_two, "b"), "word-contexts")
-    after_two = stage(left(three, rest_three, "a", "b"), "pair-contexts")
-    single_words = words.select(F.col("w").alias("c"), "p")
-    # What an entry adds to the log probability that the shorter context gives.
-    pairs = (
-        two.where(listed).select("b", "c", rest_two.alias("rest"), "m").join(after_one, "b").join(single_words, "c")
-        .select("b", "c", "m", F.log10(1 + F.col("rest") / (F.col("seen") * F.col("left") * F.col("p"))).alias("value"))
-    )
-    pairs = stage(pairs, "pair-values")
-    shorter = F.coalesce("left_one", F.lit(1.0)) * F.col("p") * F.pow(F.lit(10.0), F.coalesce("value", F.lit(0.0)))
-    triples = (
-        three.where(listed).select("a", "b", "c", rest_three.alias("rest"), "m").join(after_two, ["a", "b"])
-        .join(after_one.select("b", F.col("left").alias("left_one")), "b", "left").join(single_words, "c")
-        .join(pairs.select("b", "c", "value"), ["b", "c"], "left")
-        .select(_key("a", "b", "c").alias("key"), "m", F.log10(1 + F.col("rest") / (F.col("seen") * F.col("left") * shorter)).alias("value"))
+def _contexts(table: DataFrame, listed: Column, *context: str) -> DataFrame:
+    """How often each context was seen, and the counts of what is listed after it: their sum, and how
+    many are one, two, and three or more."""
+    n = F.col("n")
+    sums = table.groupBy(*context).agg(
+        F.sum("n").alias("seen"), F.sum("m").alias("times"), F.sum(F.when(listed, n).otherwise(0)).alias("told"),
+        *[F.count_if(listed & those).alias(name) for name, those in (("ones", n == 1), ("twos", n == 2), ("more", n > 2))],
     )
-    parts = [
-        words.where(F.col("p") != rare).select(F.col("w").alias("key"), "m", F.log10(F.col("p") / rare).alias("value")),
-        after_one.select(F.col("b").alias("key"), F.col("times").alias("m"), F.log10("left").alias("value")),
-        pairs.select(_key("b", "c").alias("key"), "m", "value"),
-        after_two.select(_key("a", "b").alias("key"), F.col("times").alias("m"), F.log10("left").alias("value")),
-        triples,
-    ]
-    values = parts[0]
-    for part in parts[1:]:
-        values = values.unionByName(part)
-    values = stage(values.groupBy("key").agg(F.max("m").alias("m"), F.sum("value").alias("value")), "values")
+    return sums.where("told > 0")
+
+
+def _left(contexts: DataFrame, off: list[float], *context: str) -> DataFrame:
+    """How often each context was seen, and the mass it leaves to the shorter one."""
+    used = F.col("told") - off[0] * F.col("ones") - off[1] * F.col("twos") - off[2] * F.col("more")
+    return contexts.select(*context, "seen", (1 - used / F.col("seen")).alias("left"), "times")
+
 
+def fit_kneser_ney(docs: DataFrame, parts: int = 1, min_count: int = MIN_COUNT) -> tuple[KneserNey, DataFrame, Callable[[], None]]:
+    """The model of the texts of ``docs`` (its only column), the table (key, value) of the sequences
+    too rare to be sent to all tasks, and a function that deletes the table.
+
+    A key may have two rows, whose values add up."""
+    begin = int(np.uint64(_BEGIN).view(np.int64))
+    listed = F.col("n") >= min_count
+    # Below the triples, a count is the number of different words seen before. Nothing differs
+    # before a text's first word, so there texts count.
+    before = F.when(F.col("b") == begin, F.sum("n")).otherwise(F.count("*"))
+    kept, words, of_two, of_three = [], [], np.zeros(5, np.int64), np.zeros(5, np.int64)
+    for part in range(parts):
+        three = docs.mapInArrow(_triples(part, parts), "a long, b long, c long, n long, m long")
+        three, delete_three = stage_for_now(three.groupBy("a", "b", "c").agg(F.sum("n").alias("n"), F.sum("m").alias("m")), "triples")
+        two, delete_two = stage_for_now(three.groupBy("b", "c").agg(before.alias("n"), F.sum("m").alias("m")), "pairs")
+        of_two, of_three = of_two + _how_many(two), of_three + _how_many(three)
+        words.append(stage_for_now(two.groupBy(F.col("c").alias("w")).agg(F.count("*").alias("n"), F.sum("m").alias("m")), "words"))
+        kept.append([
+            stage_for_now(three.where(listed), "listed-triples"), stage_for_now(_contexts(three, listed, "a", "b"), "pair-contexts"),
+            stage_for_now(two.where(listed), "listed-pairs"), stage_for_now(_contexts(two, listed, "b"), "word-contexts"),
+        ])
+        delete_three()
+        delete_two()
+    one = reduce(DataFrame.unionByName, [table for table, _ in words]).groupBy("w").agg(F.sum("n").alias("n"), F.sum("m").alias("m"))
+    one, delete_one = stage_for_now(one, "words")
+    for _, delete in words:
+        delete()
+
+    off_one, off_two, off_three = _discounts(_how_many(one)), _discounts(of_two), _discounts(of_three)
+    rest = _rest(off_one)
+    total, types, used, tokens = one.agg(*[F.coalesce(x, F.lit(0)) for x in (F.sum("n"), F.count("*"), F.sum(rest), F.sum("m"))]).first()
+    even = (total - used + 1) / (total + 1) / (types + 1)
+    rare = (1 - off_one[0]) / (total + 1) + even
+    one = one.select("w", F.when(listed, rest / (total + 1) + even).otherwise(rare).alias("p"), "m")
+    single_words = one.select(F.col("w").alias("c"), "p")
+    values = [stage_for_now(one.where(F.col("p") != rare).select(F.col("w").alias("key"), "m", F.log10(F.col("p") / rare).alias("value")), "values")]
+    for tables in kept:
+        (three, after_two, two, after_one), deletes = zip(*tables)
+        after_one, after_two = _left(after_one, off_two, "b"), _left(after_two, off_three, "a", "b")
+        # What an entry adds to the log probability that the shorter context gives.
+        pairs, delete_pairs = stage_for_now(
+            two.select("b", "c", _rest(off_two).alias("rest"), "m").join(after_one.drop("times"), "b").join(single_words, "c")
+            .select("b", "c", "m", F.log10(1 + F.col("rest") / (F.col("seen") * F.col("left") * F.col("p"))).alias("value")),
+            "pair-values",
+        )
+        shorter = F.coalesce("left_one", F.lit(1.0)) * F.col("p") * F.pow(F.lit(10.0), F.coalesce("value", F.lit(0.0)))
+        triples = (
+            three.select("a", "b", "c", _rest(off_three).alias("rest"), "m").join(after_two.drop("times"), ["a", "b"])
+            .join(after_one.select("b", F.col("left").alias("left_one")), "b", "left").join(single_words, "c")
+            .join(pairs.select("b", "c", "value"), ["b", "c"], "left")
+            .select(_key("a", "b", "c").alias("key"), "m", F.log10(1 + F.col("rest") / (F.col("seen") * F.col("left") * shorter)).alias("value"))
+        )
+        values += [stage_for_now(x, "values") for x in (
+            after_one.select(F.col("b").alias("key"), F.col("times").alias("m"), F.log10("left").alias("value")),
+            pairs.select(_key("b", "c").alias("key"), "m", "value"),
+            after_two.select(_key("a", "b").alias("key"), F.col("times").alias("m"), F.log10("left").alias("value")),
+            triples,
+        )]
+        for delete in (delete_pairs, *deletes):
+            delete()
+    delete_one()
+
+    table = reduce(DataFrame.unionByName, [t for t, _ in values])
     often = F.col("m") >= SENT_SHARE * tokens
-    sent = values.where(often).select("key", "value").toArrow()
-    keys = sent["key"].to_numpy().view(np.uint64)
-    order = np.argsort(keys)
+    sent = table.where(often).select("key", "value").toArrow()
+    keys, entry = np.unique(sent["key"].to_numpy().view(np.uint64), return_inverse=True)
+    table = table.where(~often).select("key", "value")
     bit = F.shiftrightunsigned("key", 64 - _SIEVE)
-    cells = values.where(~often).groupBy(F.shiftright(bit, 6).alias("cell")).agg(F.bit_or(F.expr(f"shiftleft(1L, cast(shiftrightunsigned(key, {64 - _SIEVE}) & 63 as int))")).alias("bits")).toArrow()
+    cells = table.groupBy(F.shiftright(bit, 6).alias("cell")).agg(F.bit_or(F.expr(f"shiftleft(1L, cast(shiftrightunsigned(key, {64 - _SIEVE}) & 63 as int))")).alias("bits"))
+    with passing_shuffles(docs.sparkSession):
+        cells = cells.toArrow()
     sieve = np.zeros(1 << (_SIEVE - 6), np.uint64)
     sieve[cells["cell"].to_numpy()] = cells["bits"].to_numpy().view(np.uint64)
-    return KneserNey(keys[order], sent["value"].to_numpy()[order], sieve, float(np.log10(rare))), values.where(~often).select("key", "value")
 
+    def delete_table() -> None:
+        for _, delete in values:
+            delete()
 
-def _measures(model: KneserNey, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Rows: words, code points in words, symbols, repeated lines, repeated words, log10 sum.
+    return KneserNey(keys, np.bincount(entry, sent["value"].to_numpy(), len(keys)), sieve, float(np.log10(rare))), table, delete_table
 
-    Also the keys whose values are still to be added to the sums, by text, and how many each has.
-    """
+
+def _entries(hashes: np.ndarray, owners: np.ndarray, texts: int) -> tuple[np.ndarray, np.ndarray]:
+    """The keys whose values make up the texts' log probabilities, and whose they are."""
+    line, place, of = _lines(hashes, owners, texts)
+    pair = _turned(line[place - 2]) ^ line[place - 1]
+    # Each word or end brings the word and the pair before it, and the triple that it ends. The
+    # end brings itself and its pair too, as no word follows.
+    last = np.cumsum(np.bincount(owners, minlength=texts) + 1) - 1
+    end = _turned(line[place[last] - 1]) ^ line[place[last]]
+    keys = np.concatenate((line[place - 1], pair, _turned(pair) ^ line[place], line[place[last]], end))
+    return keys, np.concatenate((of, of, of, np.arange(texts), np.arange(texts)))
+
+
+def _measures(model: KneserNey, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Rows: words, code points in words, symbols, repeated lines, repeated words, and the log10 sum
+    without the values in the table."""
     texts = len(offsets) - 1
     starts, ends, owners = spans(data, offsets, WHITE_SPACE)
     hashes = span_hashes(LOWER[data], starts, ends)
@@ -219,20 +293,10 @@ def _measures(model: KneserNey, data: np.ndarray, offsets: np.ndarray) -> tuple[
     np.subtract.at(marks, twice + n, 1)
     repeated_words = np.bincount(owners[np.cumsum(marks)[:-1] > 0], minlength=texts)
 
-    line, place, of = _lines(hashes, owners, texts)
-    pair = _turned(line[place - 2]) ^ line[place - 1]
-    # Each word or end brings the word and the pair before it, and the triple that it ends. The
-    # end brings itself and its pair too, as no word follows.
-    last = np.cumsum(np.bincount(owners, minlength=texts) + 1) - 1
-    end = _turned(line[place[last] - 1]) ^ line[place[last]]
-    keys = np.concatenate((line[place - 1], pair, _turned(pair) ^ line[place], line[place[last]], end))
-    of = np.concatenate((of, of, of, np.arange(texts), np.arange(texts)))
-    values, open_ = model.split(keys)
+    keys, of = _entries(hashes, owners, texts)
     n_words = np.bincount(owners, minlength=texts)
-    logs = np.bincount(of, values, minlength=texts) + model.rare * (n_words + 1)
-    keys, of = keys[open_], of[open_]
-    found = np.stack([n_words, points, symbols, repeated_lines, repeated_words, logs])
-    return found, keys[np.argsort(of, kind="stable")].view(np.int64), np.bincount(of, minlength=texts)
+    logs = np.bincount(of, model.sent(keys), minlength=texts) + model.rare * (n_words + 1)
+    return np.stack([n_words, points, symbols, repeated_lines, repeated_words, logs])
 
 
 def quality_rules(docs: DataFrame, text: str = "text", language: str = "lang", keep_text: bool = True, fence: float = FENCE) -> DataFrame:
@@ -244,30 +308,48 @@ def quality_rules(docs: DataFrame, text: str = "text", language: str = "lang", k
     has no words, fails the base rules and is not kept; repeated rows each get their own result;
     an empty table gives an empty one. Columns of ``docs`` with an added name are replaced.
     """
-    fitted, values = fit_kneser_ney(docs.select(F.col(text).cast("string")))
+    texts = docs.select(F.col(text).cast("string").alias("text"))
+    parts = PARTS if (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) >= WHOLE_BYTES else 1
+    fitted, values, delete_values = fit_kneser_ney(texts, parts)
     model = docs.sparkSession.sparkContext.broadcast(fitted)
 
     def compute(batch: pa.RecordBatch) -> dict[str, pa.Array]:
         column = batch.column(batch.schema.get_field_index(text))
-        parts = [_measures(model.value, data, offsets) for _, _, data, offsets in text_blocks(column)]
-        found = np.concatenate([np.zeros((6, 0)), *[p[0] for p in parts]], axis=1)
+        found = np.concatenate([np.zeros((6, 0)), *[_measures(model.value, data, offsets) for _, _, data, offsets in text_blocks(column)]], axis=1)
         names = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
         out = {name: pa.array(found[k].astype(np.int64)) for k, name in enumerate(names)}
-        out["log10_perplexity"] = pa.array(-found[5], mask=found[0] == 0)
-        cuts = np.cumsum(np.concatenate([[0], *[p[2] for p in parts]])).astype(np.int32)
-        out["_open"] = pa.ListArray.from_arrays(pa.array(cuts), pa.array(np.concatenate([np.empty(0, np.int64), *[p[1] for p in parts]])))
-        return out
+        return out | {"log10_perplexity": pa.array(-found[5], mask=found[0] == 0)}
+
+    def sought(part: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+        """Rows and those of their keys that are to be looked up in a part of the table."""
+
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                rows = batch.column(0).to_numpy()
+                for first, last, data, offsets in text_blocks(batch.column(1)):
+                    keys, of = _entries(*lower_words(data, offsets), last - first)
+                    own = _in_part(keys, part, parts)
+                    keys, of = keys[own], of[own]
+                    own = model.value.listed(keys)
+                    yield pa.RecordBatch.from_arrays([pa.array(rows[first:last][of[own]]), pa.array(keys[own].view(np.int64))], names=["_row", "key"])
+
+        return run
 
     measured = add_columns(
         docs.withColumn("_row", F.monotonically_increasing_id()), compute,
-        "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, log10_perplexity double, _open array<long>",
-        drop=() if keep_text else (text,),
+        "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, log10_perplexity double",
     )
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
     measured = stage(measured.withColumn("base_failed", failed), "measured")
-    added = measured.select("_row", F.explode("_open").alias("key")).join(values, "key").groupBy("_row").agg(F.sum("value").alias("_more"))
+    added = []
+    for part in range(parts):
+        keys = measured.select("_row", F.col(text).cast("string")).mapInArrow(sought(part), "_row long, key long")
+        own = values.where(F.col("key").bitwiseAND(F.lit(parts - 1)) == part)
+        added.append(stage(keys.join(own, "key").groupBy("_row").agg(F.sum("value").alias("_more")), "rare-values"))
+    added = stage(reduce(DataFrame.unionByName, added).groupBy("_row").agg(F.sum("_more").alias("_more")), "rare-values")
+    delete_values()
     whole = (F.col("log10_perplexity") - F.coalesce("_more", F.lit(0.0))) / (F.col("n_words") + 1)
-    measured = measured.drop("_open").join(stage(added, "rare-values"), "_row", "left").withColumn("log10_perplexity", whole).drop("_row", "_more")
+    measured = measured.join(added, "_row", "left").withColumn("log10_perplexity", whole).drop("_row", "_more", *(() if keep_text else (text,)))
     group = F.coalesce(F.col(language).cast("string"), F.lit(""))
     quartiles = F.percentile_approx("log10_perplexity", [0.25, 0.75], 10000)
     bands = {r["g"]: r["q"] for r in measured.where(~F.col("base_failed")).groupBy(group.alias("g")).agg(quartiles.alias("q")).collect()}

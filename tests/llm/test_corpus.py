@@ -25,6 +25,7 @@ from barsmith.llm.packing import Queues, pack
 from barsmith.llm.quality import quality_rules
 from barsmith.llm.records import frame, read_records, unframe, write_records
 from barsmith.llm.simhash import near_duplicates
+from barsmith.llm.staging import stage_for_now
 from barsmith.llm.toxicity import score_toxicity
 from barsmith.llm.wrappers import extract_pages, parse
 
@@ -134,6 +135,29 @@ def test_perplexity_matches_brute_force(spark, share, monkeypatch):
         assert r.log10_perplexity == pytest.approx(-sum(logs) / len(logs))
 
 
+def test_counting_in_parts_changes_no_perplexity(spark, docs, monkeypatch):
+    def found():
+        return sorted((r.doc_id or -1, r.n_words, round(r.log10_perplexity or 0, 9), r.kept) for r in quality_rules(docs).collect())
+
+    whole = found()
+    monkeypatch.setattr("barsmith.llm.quality.WHOLE_BYTES", 0)
+    assert found() == whole
+
+
+def test_staged_tables_leave_no_shuffle_files_and_can_be_deleted(spark):
+    def shuffle_files():
+        found = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles().mkString("\n")
+        return {path for path in found.split("\n") if "shuffle_" in path and path.endswith(".data")}
+
+    before = shuffle_files()
+    table, delete = stage_for_now(spark.range(1000).groupBy((F.col("id") % 7).alias("k")).count(), "counts")
+    assert not shuffle_files() - before
+    path = table.inputFiles()[0].removeprefix("file://")
+    assert os.path.exists(path)
+    delete()
+    assert not os.path.exists(path)
+
+
 def test_records_round_trip(spark, docs, rows, tokenizer, tmp_path):
     path = f"file://{tmp_path}/records"
     index = write_records(docs, path, tokenizer, end=2)
