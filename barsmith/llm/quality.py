@@ -1,18 +1,15 @@
 """Quality rules: repetition and length checks, and perplexity bands for each language.
 
 The perplexity comes from a trigram model with modified Kneser-Ney smoothing over every word of the
-corpus. Its tables stay in Spark.
+corpus.
 
 * Words are cut at white space and compared with A-Z in lower case. A text's end counts as a word.
 * A sequence counts once for each text, and has an entry from a count of two on: what a single text
   says tells nothing about others, and would make any text likely by its own words. The mass of
   the rest goes to the shorter context, so probabilities still add up to one.
-* A text's log probability is a sum of one value for each of its words, pairs and triples. Values
-  of sequences with at least ``SENT_SHARE`` of the corpus go to all tasks; the texts' rarer ones are
-  joined to the table.
-* Nearly every triple of a corpus is a different one, so all of them take several times the texts' space.
-  They are counted and looked up in ``PARTS`` parts, one after the other, and only what the model keeps of a
-  part stays on disk. Triples with the same middle word are in one part: so are their pairs and contexts.
+* Nearly every triple of a corpus is a different one, so a table of all of them takes several times the
+  texts' space. There is none: pieces of the texts ask for the totals of their own triples, then of their
+  pairs, then of their words, and work out their probabilities from the answers.
 * A language's band lies ``FENCE`` interquartile ranges beyond the quartiles of the log
   perplexity of its texts that pass the base rules. Texts without a language form a group. The
   mean of few words varies more, so the band of a text under ``STEADY_WORDS`` words is wider by
@@ -21,24 +18,23 @@ corpus. Its tables stay in Spark.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-from dataclasses import dataclass
-from functools import reduce
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from barsmith.llm.counts import find, lower_words
-from barsmith.llm.staging import add_columns, passing_shuffles, stage, stage_for_now
+from barsmith.llm.counts import lower_words
+from barsmith.llm.staging import stage, stage_for_now
+from barsmith.llm.totals import Pieces
 from barsmith.llm.words import LOWER, NEW_LINE, WHITE_SPACE, mix, run_hashes, span_hashes, spans, text_blocks
 
-SENT_SHARE = 2.0**-20
-#: A power of two. Each part reads all texts again; texts of fewer than ``WHOLE_BYTES`` are not worth that.
-PARTS = 4
-WHOLE_BYTES = 1 << 25
-MIN_COUNT = 2
+#: Text bytes that are worked on as a whole. One task adds up the sequences of twice as many.
+WHOLE_BYTES = 1 << 22
+#: The least share of all sequences that is sent to one task, so that what each piece sends there stays worth it.
+SENT_SHARE = 2.0**-10
 FENCE = 3.0
 STEADY_WORDS = 100
 MIN_WORDS = 20
@@ -49,222 +45,114 @@ REPEAT_WINDOW = 8
 _BEGIN, _END = 0x51ED270B7F3A9C15, 0x2545F4914F6CDD1D
 #: Bits by which a word's hash is turned for each word after it.
 _TURN = 21
-#: log2 of the bits that tell most sequences without a value. The more values there are, the fewer
-#: sequences it spares the join; results do not depend on it.
-_SIEVE = 27
 _SYMBOLS = np.zeros(256, bool)
 _SYMBOLS[list(b"#*$%&|<>")] = True
 
-
-@dataclass
-class KneserNey:
-    """``keys`` are sorted hashes of frequent sequences with their ``values``; ``sieve`` has a bit
-    for each sequence in the table. ``rare`` is the log10 probability of a word without any value.
-
-    A sequence has a value as such and one as the context of others. Either may be in the table, or both.
-    """
-
-    keys: np.ndarray
-    values: np.ndarray
-    sieve: np.ndarray
-    rare: float
-
-    def sent(self, keys: np.ndarray) -> np.ndarray:
-        """Values of the keys, zero if not sent."""
-        at, there = find(self.keys, keys)
-        return np.where(there, self.values[at], 0.0) if len(self.keys) else np.zeros(len(keys))
-
-    def listed(self, keys: np.ndarray) -> np.ndarray:
-        """Which keys are to be looked up in the table."""
-        bit = keys >> np.uint64(64 - _SIEVE)
-        return self.sieve[(bit >> np.uint64(6)).astype(np.int64)] >> (bit & np.uint64(63)) & np.uint64(1) == 1
+_MEASURES = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, log10_perplexity double"
 
 
 def _turned(x: np.ndarray) -> np.ndarray:
     return x << np.uint64(_TURN) | x >> np.uint64(64 - _TURN)
 
 
-def _key(*words: str) -> Column:
-    """The hash of a sequence of word hashes, as ``_lines`` and ``_turned`` give it."""
-    key = F.col(words[0])
-    for word in words[1:]:
-        key = F.shiftleft(key, _TURN).bitwiseOR(F.shiftrightunsigned(key, 64 - _TURN)).bitwiseXOR(F.col(word))
-    return key
-
-
-def _lines(hashes: np.ndarray, owners: np.ndarray, texts: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Texts with two beginnings and an end each, where their words and ends stand, and whose they are."""
-    line = np.full(len(hashes) + 3 * texts, _BEGIN, np.uint64)
-    line[np.arange(len(hashes)) + 3 * owners + 2] = hashes
-    sizes = np.bincount(owners, minlength=texts) + 3
-    line[np.cumsum(sizes) - 1] = _END
-    place = np.arange(len(hashes) + texts) + 2 * (np.repeat(np.arange(texts), sizes - 2) + 1)
-    return line, place, np.repeat(np.arange(texts), sizes - 2)
-
-
-def _in_part(hashes: np.ndarray, part: int, parts: int) -> np.ndarray:
-    return hashes & np.uint64(parts - 1) == np.uint64(part)
-
-
-def _triples(part: int, parts: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Distinct word triples of each block with the texts that have them (n) and their places (m)."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for _, _, data, offsets in text_blocks(batch.column(0)):
-                line, place, owners = _lines(*lower_words(data, offsets), len(offsets) - 1)
-                own = _in_part(line[place - 1], part, parts)
-                place, owners = place[own], owners[own]
-                if not len(place):
-                    continue
-                keys = _turned(_turned(line[place - 2]) ^ line[place - 1]) ^ line[place]
-                # Stable, so that the places of one text stand together.
-                order = np.argsort(keys, kind="stable")
-                keys, owners, place = keys[order], owners[order], place[order]
-                new = np.concatenate(([True], keys[1:] != keys[:-1]))
-                first = np.flatnonzero(new)
-                new[1:] |= owners[1:] != owners[:-1]
-                at = place[first]
-                columns = [line[at - 2].view(np.int64), line[at - 1].view(np.int64), line[at].view(np.int64),
-                           np.add.reduceat(new.astype(np.int64), first), np.diff(np.append(first, len(keys)))]
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["a", "b", "c", "n", "m"])
-
-    return run
+def _discounts(how_many: list[int]) -> np.ndarray:
+    """What is taken off a count of zero, one, two, and three or more, from how many have each count."""
+    n = how_many
+    y = n[1] / (n[1] + 2 * n[2]) if n[1] else 0.5
+    return np.array([0.0] + [min(max(k - (k + 1) * y * n[k + 1] / n[k], 0.1), k - 0.05) if n[k] else 0.5 * k for k in (1, 2, 3)])
 
 
-def _how_many(table: DataFrame) -> np.ndarray:
-    """How many rows have a count of 0 to 4."""
-    of = {r["n"]: r["k"] for r in table.where("n <= 4").groupBy("n").agg(F.count("*").alias("k")).collect()}
-    return np.array([of.get(k, 0) for k in range(5)])
+class _Sequences:
+    """Words, pairs and triples of some texts, each numbered among the distinct ones.
 
+    A text is a line of two beginnings, its words and its end. ``word`` and ``pair`` go over all places of
+    the lines but the first: the word there, and with the one before. ``at`` are the places of words
+    and ends, ``of`` are their texts, and ``triple`` ends there.
+    """
 
-def _discounts(how_many: np.ndarray) -> list[float]:
-    """What is taken off a count of one, two, and three or more, from how many have each count."""
-    n = [int(k) for k in how_many]
-    y = n[1] / (n[1] + 2 * n[2]) if n[1] else 0.5
-    return [min(max(k - (k + 1) * y * n[k + 1] / n[k], 0.1), k - 0.05) if n[k] else 0.5 * k for k in (1, 2, 3)]
-
-
-def _rest(off: list[float]) -> Column:
-    return F.col("n") - F.when(F.col("n") == 1, off[0]).when(F.col("n") == 2, off[1]).otherwise(off[2])
-
-
-def _contexts(table: DataFrame, listed: Column, *context: str) -> DataFrame:
-    """How often each context was seen, and the counts of what is listed after it: their sum, and how
-    many are one, two, and three or more."""
-    n = F.col("n")
-    sums = table.groupBy(*context).agg(
-        F.sum("n").alias("seen"), F.sum("m").alias("times"), F.sum(F.when(listed, n).otherwise(0)).alias("told"),
-        *[F.count_if(listed & those).alias(name) for name, those in (("ones", n == 1), ("twos", n == 2), ("more", n > 2))],
-    )
-    return sums.where("told > 0")
-
-
-def _left(contexts: DataFrame, off: list[float], *context: str) -> DataFrame:
-    """How often each context was seen, and the mass it leaves to the shorter one."""
-    used = F.col("told") - off[0] * F.col("ones") - off[1] * F.col("twos") - off[2] * F.col("more")
-    return contexts.select(*context, "seen", (1 - used / F.col("seen")).alias("left"), "times")
-
-
-def fit_kneser_ney(docs: DataFrame, parts: int = 1, min_count: int = MIN_COUNT) -> tuple[KneserNey, DataFrame, Callable[[], None]]:
-    """The model of the texts of ``docs`` (its only column), the table (key, value) of the sequences
-    too rare to be sent to all tasks, and a function that deletes the table.
-
-    A key may have two rows, whose values add up."""
-    begin = int(np.uint64(_BEGIN).view(np.int64))
-    listed = F.col("n") >= min_count
-    # Below the triples, a count is the number of different words seen before. Nothing differs
-    # before a text's first word, so there texts count.
-    before = F.when(F.col("b") == begin, F.sum("n")).otherwise(F.count("*"))
-    kept, words, of_two, of_three = [], [], np.zeros(5, np.int64), np.zeros(5, np.int64)
-    for part in range(parts):
-        three = docs.mapInArrow(_triples(part, parts), "a long, b long, c long, n long, m long")
-        three, delete_three = stage_for_now(three.groupBy("a", "b", "c").agg(F.sum("n").alias("n"), F.sum("m").alias("m")), "triples")
-        two, delete_two = stage_for_now(three.groupBy("b", "c").agg(before.alias("n"), F.sum("m").alias("m")), "pairs")
-        of_two, of_three = of_two + _how_many(two), of_three + _how_many(three)
-        words.append(stage_for_now(two.groupBy(F.col("c").alias("w")).agg(F.count("*").alias("n"), F.sum("m").alias("m")), "words"))
-        kept.append([
-            stage_for_now(three.where(listed), "listed-triples"), stage_for_now(_contexts(three, listed, "a", "b"), "pair-contexts"),
-            stage_for_now(two.where(listed), "listed-pairs"), stage_for_now(_contexts(two, listed, "b"), "word-contexts"),
-        ])
-        delete_three()
-        delete_two()
-    one = reduce(DataFrame.unionByName, [table for table, _ in words]).groupBy("w").agg(F.sum("n").alias("n"), F.sum("m").alias("m"))
-    one, delete_one = stage_for_now(one, "words")
-    for _, delete in words:
-        delete()
-
-    off_one, off_two, off_three = _discounts(_how_many(one)), _discounts(of_two), _discounts(of_three)
-    rest = _rest(off_one)
-    total, types, used, tokens = one.agg(*[F.coalesce(x, F.lit(0)) for x in (F.sum("n"), F.count("*"), F.sum(rest), F.sum("m"))]).first()
-    even = (total - used + 1) / (total + 1) / (types + 1)
-    rare = (1 - off_one[0]) / (total + 1) + even
-    one = one.select("w", F.when(listed, rest / (total + 1) + even).otherwise(rare).alias("p"), "m")
-    single_words = one.select(F.col("w").alias("c"), "p")
-    values = [stage_for_now(one.where(F.col("p") != rare).select(F.col("w").alias("key"), "m", F.log10(F.col("p") / rare).alias("value")), "values")]
-    for tables in kept:
-        (three, after_two, two, after_one), deletes = zip(*tables)
-        after_one, after_two = _left(after_one, off_two, "b"), _left(after_two, off_three, "a", "b")
-        # What an entry adds to the log probability that the shorter context gives.
-        pairs, delete_pairs = stage_for_now(
-            two.select("b", "c", _rest(off_two).alias("rest"), "m").join(after_one.drop("times"), "b").join(single_words, "c")
-            .select("b", "c", "m", F.log10(1 + F.col("rest") / (F.col("seen") * F.col("left") * F.col("p"))).alias("value")),
-            "pair-values",
-        )
-        shorter = F.coalesce("left_one", F.lit(1.0)) * F.col("p") * F.pow(F.lit(10.0), F.coalesce("value", F.lit(0.0)))
-        triples = (
-            three.select("a", "b", "c", _rest(off_three).alias("rest"), "m").join(after_two.drop("times"), ["a", "b"])
-            .join(after_one.select("b", F.col("left").alias("left_one")), "b", "left").join(single_words, "c")
-            .join(pairs.select("b", "c", "value"), ["b", "c"], "left")
-            .select(_key("a", "b", "c").alias("key"), "m", F.log10(1 + F.col("rest") / (F.col("seen") * F.col("left") * shorter)).alias("value"))
-        )
-        values += [stage_for_now(x, "values") for x in (
-            after_one.select(F.col("b").alias("key"), F.col("times").alias("m"), F.log10("left").alias("value")),
-            pairs.select(_key("b", "c").alias("key"), "m", "value"),
-            after_two.select(_key("a", "b").alias("key"), F.col("times").alias("m"), F.log10("left").alias("value")),
-            triples,
-        )]
-        for delete in (delete_pairs, *deletes):
-            delete()
-    delete_one()
-
-    table = reduce(DataFrame.unionByName, [t for t, _ in values])
-    often = F.col("m") >= SENT_SHARE * tokens
-    sent = table.where(often).select("key", "value").toArrow()
-    keys, entry = np.unique(sent["key"].to_numpy().view(np.uint64), return_inverse=True)
-    table = table.where(~often).select("key", "value")
-    bit = F.shiftrightunsigned("key", 64 - _SIEVE)
-    cells = table.groupBy(F.shiftright(bit, 6).alias("cell")).agg(F.bit_or(F.expr(f"shiftleft(1L, cast(shiftrightunsigned(key, {64 - _SIEVE}) & 63 as int))")).alias("bits"))
-    with passing_shuffles(docs.sparkSession):
-        cells = cells.toArrow()
-    sieve = np.zeros(1 << (_SIEVE - 6), np.uint64)
-    sieve[cells["cell"].to_numpy()] = cells["bits"].to_numpy().view(np.uint64)
-
-    def delete_table() -> None:
-        for _, delete in values:
-            delete()
-
-    return KneserNey(keys, np.bincount(entry, sent["value"].to_numpy(), len(keys)), sieve, float(np.log10(rare))), table, delete_table
-
-
-def _entries(hashes: np.ndarray, owners: np.ndarray, texts: int) -> tuple[np.ndarray, np.ndarray]:
-    """The keys whose values make up the texts' log probabilities, and whose they are."""
-    line, place, of = _lines(hashes, owners, texts)
-    pair = _turned(line[place - 2]) ^ line[place - 1]
-    # Each word or end brings the word and the pair before it, and the triple that it ends. The
-    # end brings itself and its pair too, as no word follows.
-    last = np.cumsum(np.bincount(owners, minlength=texts) + 1) - 1
-    end = _turned(line[place[last] - 1]) ^ line[place[last]]
-    keys = np.concatenate((line[place - 1], pair, _turned(pair) ^ line[place], line[place[last]], end))
-    return keys, np.concatenate((of, of, of, np.arange(texts), np.arange(texts)))
-
-
-def _measures(model: KneserNey, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """Rows: words, code points in words, symbols, repeated lines, repeated words, and the log10 sum
-    without the values in the table."""
+    def __init__(self, texts: list[bytes | None]):
+        self.texts = len(texts)
+        found = [(*lower_words(data, offsets), first) for first, _, data, offsets in text_blocks(pa.array([t or b"" for t in texts], pa.large_binary()))]
+        owners = np.concatenate([of + first for _, of, first in found])
+        sizes = np.bincount(owners, minlength=self.texts) + 3
+        begins = np.cumsum(sizes) - sizes
+        line = np.full(sizes.sum(), _BEGIN, np.uint64)
+        line[np.arange(len(owners)) + 3 * owners + 2] = np.concatenate([hashes for hashes, _, _ in found])
+        line[begins + sizes - 1] = _END
+        place = np.delete(np.arange(len(line)), begins)
+        self.word = line[place]
+        self.pair = _turned(line[place - 1]) ^ self.word
+        self.at = np.delete(np.arange(len(place)), begins - np.arange(self.texts))
+        self.of = np.repeat(np.arange(self.texts), sizes - 2)
+
+    def words(self) -> tuple[np.ndarray, np.ndarray]:
+        return np.unique(self.word, return_inverse=True)
+
+    def pairs(self) -> tuple[np.ndarray, np.ndarray]:
+        return np.unique(self.pair, return_inverse=True)
+
+    def triples(self) -> tuple[np.ndarray, np.ndarray]:
+        return np.unique(_turned(self.pair[self.at - 1]) ^ self.word[self.at], return_inverse=True)
+
+    def texts_with(self, triple: np.ndarray) -> np.ndarray:
+        """How many texts have each triple."""
+        both = np.sort(triple * self.texts + self.of)
+        return np.bincount(both[np.concatenate(([True], both[1:] != both[:-1]))] // self.texts)
+
+
+def _counts(n: np.ndarray, after: np.ndarray, own: np.ndarray, seen: np.ndarray, total: np.ndarray) -> list[np.ndarray]:
+    """Counts of sequences, and what follows them: how often anything, and of what has an entry the sum
+    of the counts, how many are two and how many are more. ``own`` marks what this piece counts for all."""
+    listed = own & (total >= 2)
+    weights = (seen, np.where(listed, total, 0), listed & (total == 2), listed & (total > 2))
+    return [x.astype(np.uint64) for x in (n, *[np.bincount(after, w, len(n)) for w in weights])]
+
+
+def _ask_triples(rows: list, answers: list) -> tuple[np.ndarray, list[np.ndarray]]:
+    texts = _Sequences([r[-1] for r in rows])
+    keys, triple = texts.triples()
+    return keys, [texts.texts_with(triple)]
+
+
+def _ask_pairs(rows: list, answers: list) -> tuple[np.ndarray, list[np.ndarray]]:
+    """A pair's count is the number of different words seen before it. Nothing differs before a text's
+    first word, so there texts count."""
+    texts = _Sequences([r[-1] for r in rows])
+    (own, total), (keys, pair), (triples, triple) = answers[0], texts.pairs(), texts.triples()
+    at = np.empty(len(triples), np.int64)
+    at[triple] = texts.at
+    n = texts.texts_with(triple)
+    count = np.bincount(pair[at], np.where(texts.word[at - 1] == _BEGIN, n, own), len(keys))
+    return keys, _counts(count, pair[at - 1], own == 1, n, total)
+
+
+def _ask_words(rows: list, answers: list) -> tuple[np.ndarray, list[np.ndarray]]:
+    """A word's count is the number of different words seen before it."""
+    texts = _Sequences([r[-1] for r in rows])
+    (own, total), (keys, word), (pairs, pair) = answers[0], texts.words(), texts.pairs()
+    at = np.empty(len(pairs), np.int64)
+    at[pair] = np.arange(len(pair))
+    # Two beginnings are no pair.
+    own = (own == 1) & (total > 0)
+    return keys, _counts(np.bincount(word[at], own, len(keys)), word[at - 1], own, np.where(own, total, 0), total)
+
+
+def _share(count: np.ndarray, off: np.ndarray) -> np.ndarray:
+    """What is left of the counts that have an entry, and zero for the others."""
+    return np.where(count >= 2, count - off[np.minimum(count, 3).astype(np.int64)], 0.0)
+
+
+def _context(answer: list[np.ndarray], off: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """How often each context was seen, and the share that it leaves to the shorter one."""
+    seen, told, twos, more = [x.astype(float) for x in answer[1:]]
+    seen = np.maximum(seen, 1)
+    return seen, 1 - (told - off[2] * twos - off[3] * more) / seen
+
+
+def _measures(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Rows: words, code points in words, symbols, repeated lines and repeated words."""
     texts = len(offsets) - 1
     starts, ends, owners = spans(data, offsets, WHITE_SPACE)
-    hashes = span_hashes(LOWER[data], starts, ends)
     exact = span_hashes(data, starts, ends)
 
     def by_text(values: np.ndarray) -> np.ndarray:
@@ -285,18 +173,57 @@ def _measures(model: KneserNey, data: np.ndarray, offsets: np.ndarray) -> np.nda
     windows = run_hashes(exact, n) ^ mix(owners[: max(len(owners) - n + 1, 0)].astype(np.uint64))
     whole = owners[: len(windows)] == owners[n - 1 :] if len(windows) else np.empty(0, bool)
     at = np.flatnonzero(whole)
-    order = at[np.argsort(windows[at], kind="stable")]
+    order = at[np.argsort(windows[at])]
     same = windows[order[1:]] == windows[order[:-1]]
     marks = np.zeros(len(owners) + 1, np.int64)
-    twice = np.unique(np.concatenate((order[1:][same], order[:-1][same])))
-    marks[twice] += 1
-    np.subtract.at(marks, twice + n, 1)
+    marks[order[1:][same]] = marks[order[:-1][same]] = 1
+    marks[n:] -= marks[:-n].copy()
     repeated_words = np.bincount(owners[np.cumsum(marks)[:-1] > 0], minlength=texts)
 
-    keys, of = _entries(hashes, owners, texts)
-    n_words = np.bincount(owners, minlength=texts)
-    logs = np.bincount(of, model.sent(keys), minlength=texts) + model.rare * (n_words + 1)
-    return np.stack([n_words, points, symbols, repeated_lines, repeated_words, logs])
+    return np.stack([np.bincount(owners, minlength=texts), points, symbols, repeated_lines, repeated_words])
+
+
+def _log_sums(texts: _Sequences, answers: list[list[np.ndarray]], tallies: list[list[int]]) -> np.ndarray:
+    """The log10 probability of each text."""
+    off_three, off_two, off_one = map(_discounts, tallies)
+    *few, types, total = tallies[2]
+    # Words with a count of one share what is left evenly, as they have no entry.
+    even = (off_one[1] * few[1] + off_one[2] * few[2] + off_one[3] * (types - few[1] - few[2]) + 1) / (total + 1) / (types + 1)
+    triples, pairs, words = answers
+    triple, pair, word = texts.triples()[1], texts.pairs()[1], texts.words()[1]
+    count = words[0]
+    chance = ((count - off_one[np.minimum(count, 3).astype(np.int64)]) / (total + 1) + even)[word[texts.at]]
+    for context, before, off, share in (
+        (words, word[texts.at - 1], off_two, _share(pairs[0], off_two)[pair[texts.at]]),
+        (pairs, pair[texts.at - 1], off_three, _share(triples[0], off_three)[triple]),
+    ):
+        seen, left = _context(context, off)
+        chance = share / seen[before] + left[before] * chance
+    return np.bincount(texts.of, np.log10(chance), texts.texts)
+
+
+def _measured(docs: DataFrame, text: str, keep_text: bool) -> DataFrame:
+    """``docs`` with the measures of each text."""
+    added = StructType.fromDDL(_MEASURES)
+    kept = [f for f in docs.schema if f.name not in added.names and (keep_text or f.name != text)]
+    size, rows = docs.agg(F.sum(F.octet_length(F.col(text).cast("string"))), F.count("*")).first()
+    if not rows:
+        return docs.sparkSession.createDataFrame([], StructType(kept + added.fields))
+    bands = int(max(1, min((size or 0) / max(2 * WHOLE_BYTES, 1 << 20), 1 / SENT_SHARE if SENT_SHARE else 1 << 16)))
+    pieces = Pieces(docs.select(*[f"`{f.name}`" for f in kept], F.col(text).cast("string").cast("binary").alias("_text")), WHOLE_BYTES, bands)
+    tallies = [pieces.ask(_ask_triples, "triples", []), pieces.ask(_ask_pairs, "pairs", [(0, 0, 2)]), pieces.ask(_ask_words, "words", [(1, 0, 2)])]
+
+    def measure(part: int, piece: int, rows: list, answers: list[list[np.ndarray]]) -> Iterator[tuple]:
+        texts = [r[-1] or b"" for r in rows]
+        found = np.concatenate([_measures(data, offsets) for _, _, data, offsets in text_blocks(pa.array(texts, pa.large_binary()))], axis=1)
+        logs = _log_sums(_Sequences(texts), answers, tallies)
+        for row, counts, log in zip(rows, found.T.tolist(), logs.tolist()):
+            yield (*row[:-1], *counts, -log / (counts[0] + 1) if counts[0] else None)
+
+    measured = docs.sparkSession.createDataFrame(pieces.each(measure, [(0, 1, 1), (1, 1, 5), (2, 1, 5)]), StructType(kept + added.fields), verifySchema=False)
+    measured = stage(measured, "measured")
+    pieces.forget()
+    return measured
 
 
 def quality_rules(docs: DataFrame, text: str = "text", language: str = "lang", keep_text: bool = True, fence: float = FENCE) -> DataFrame:
@@ -307,49 +234,18 @@ def quality_rules(docs: DataFrame, text: str = "text", language: str = "lang", k
     ``log10_perplexity`` per word, the text's end included (null without words), ``base_failed`` and ``kept``. A null text
     has no words, fails the base rules and is not kept; repeated rows each get their own result;
     an empty table gives an empty one. Columns of ``docs`` with an added name are replaced.
+
+    The texts are read several times, in the same order. With ``keep_text`` a copy is written for that; without
+    it ``docs`` itself is read, and has to be a stored table.
     """
-    texts = docs.select(F.col(text).cast("string").alias("text"))
-    parts = PARTS if (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) >= WHOLE_BYTES else 1
-    fitted, values, delete_values = fit_kneser_ney(texts, parts)
-    model = docs.sparkSession.sparkContext.broadcast(fitted)
-
-    def compute(batch: pa.RecordBatch) -> dict[str, pa.Array]:
-        column = batch.column(batch.schema.get_field_index(text))
-        found = np.concatenate([np.zeros((6, 0)), *[_measures(model.value, data, offsets) for _, _, data, offsets in text_blocks(column)]], axis=1)
-        names = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
-        out = {name: pa.array(found[k].astype(np.int64)) for k, name in enumerate(names)}
-        return out | {"log10_perplexity": pa.array(-found[5], mask=found[0] == 0)}
-
-    def sought(part: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-        """Rows and those of their keys that are to be looked up in a part of the table."""
-
-        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                rows = batch.column(0).to_numpy()
-                for first, last, data, offsets in text_blocks(batch.column(1)):
-                    keys, of = _entries(*lower_words(data, offsets), last - first)
-                    own = _in_part(keys, part, parts)
-                    keys, of = keys[own], of[own]
-                    own = model.value.listed(keys)
-                    yield pa.RecordBatch.from_arrays([pa.array(rows[first:last][of[own]]), pa.array(keys[own].view(np.int64))], names=["_row", "key"])
-
-        return run
-
-    measured = add_columns(
-        docs.withColumn("_row", F.monotonically_increasing_id()), compute,
-        "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, log10_perplexity double",
-    )
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
-    measured = stage(measured.withColumn("base_failed", failed), "measured")
-    added = []
-    for part in range(parts):
-        keys = measured.select("_row", F.col(text).cast("string")).mapInArrow(sought(part), "_row long, key long")
-        own = values.where(F.col("key").bitwiseAND(F.lit(parts - 1)) == part)
-        added.append(stage(keys.join(own, "key").groupBy("_row").agg(F.sum("value").alias("_more")), "rare-values"))
-    added = stage(reduce(DataFrame.unionByName, added).groupBy("_row").agg(F.sum("_more").alias("_more")), "rare-values")
-    delete_values()
-    whole = (F.col("log10_perplexity") - F.coalesce("_more", F.lit(0.0))) / (F.col("n_words") + 1)
-    measured = measured.join(added, "_row", "left").withColumn("log10_perplexity", whole).drop("_row", "_more", *(() if keep_text else (text,)))
+    if keep_text:
+        docs, delete_docs = stage_for_now(docs, "texts")
+        measured = _measured(docs, text, keep_text)
+        delete_docs()
+    else:
+        measured = _measured(docs, text, keep_text)
+    measured = measured.withColumn("base_failed", failed)
     group = F.coalesce(F.col(language).cast("string"), F.lit(""))
     quartiles = F.percentile_approx("log10_perplexity", [0.25, 0.75], 10000)
     bands = {r["g"]: r["q"] for r in measured.where(~F.col("base_failed")).groupBy(group.alias("g")).agg(quartiles.alias("q")).collect()}

@@ -26,6 +26,7 @@ from barsmith.llm.quality import quality_rules
 from barsmith.llm.records import frame, read_records, unframe, write_records
 from barsmith.llm.simhash import near_duplicates
 from barsmith.llm.staging import stage_for_now
+from barsmith.llm.totals import Pieces, _sent, packed, unpacked
 from barsmith.llm.toxicity import score_toxicity
 from barsmith.llm.wrappers import extract_pages, parse
 
@@ -144,6 +145,25 @@ def test_counting_in_parts_changes_no_perplexity(spark, docs, monkeypatch):
     assert found() == whole
 
 
+def test_pieces_get_totals_in_few_bytes(spark):
+    keys = np.sort(np.random.default_rng(1).integers(0, 1 << 64, 200_000, np.uint64))
+    assert sum(len(column) for _, data in _sent(keys, [np.ones(len(keys), np.int64)], 8) for column in data) < 6 * len(keys)
+    for values in ([], [0], [3, 0, 255], [70_000, 1], [1 << 40, 5]):
+        assert unpacked(packed(np.array(values, np.uint64))).tolist() == values
+
+    # Each row's text is a list of keys, given by single letters; a piece has one row.
+    rows = ["abc", "bcd", "c", "cxyz"]
+
+    def counts(held, answers):
+        return np.array(sorted(ord(c) << 50 for c in held[0][-1].decode()), np.uint64), [np.ones(len(held[0][-1]), np.int64)]
+
+    pieces = Pieces(spark.createDataFrame([(r.encode(),) for r in rows], "text binary").coalesce(2), 1, 3)
+    assert pieces.ask(counts, "letters", []) == [0, 5, 1, 0, 1, 7, 11]
+    found = pieces.each(lambda part, piece, held, answers: [(held[0][-1].decode(), answers[0][0].tolist())], [(0, 1, 1)]).collect()
+    assert dict(found) == {r: [sum(c in other for other in rows) for c in r] for r in rows}
+    pieces.forget()
+
+
 def test_staged_tables_leave_no_shuffle_files_and_can_be_deleted(spark):
     def shuffle_files():
         found = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles().mkString("\n")
